@@ -37,6 +37,16 @@ def keep_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     return df.select(F.inline(F.filter(F.array(row), complete)))
 
 
+def add_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
+    """Add parsed columns, each evaluated once per row, keeping every row.
+
+    Like :func:`keep_parsed`, the rows pass through ``inline`` of a one-element
+    array, so later filters on the new columns do not re-run the parse.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in parsed.items()])
+    return df.select(F.inline(F.array(row)))
+
+
 def extract_points(
     df: DataFrame,
     point_col: str = "pickup_point",

@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from geoheat.operators.rangejoin import BOX, TileSpec, points_in_zones
 
 
-def _zone_key(zones: DataFrame) -> DataFrame:
-    return zones.select("line_no", "rectangle", *BOX)
-
-
 def zone_line_counts(
     points: DataFrame,
     zones: DataFrame,
@@ -38,7 +34,16 @@ def zone_counts(
     spec: TileSpec = TileSpec(),
     keys: tuple[Column, ...] = (),
 ) -> DataFrame:
-    """Matches per distinct rectangle text (and key), unordered, matched zones only."""
+    """Matches per distinct rectangle text (and key), unordered, matched zones only.
+
+    Zones without a ``line_no`` (read from a text file) are counted by their
+    text directly.
+    """
+    if "line_no" not in zones.columns:
+        p = points.select("lon", "lat", *keys)
+        key_names = [k for k in p.columns if k not in ("lon", "lat")]
+        pairs = points_in_zones(p, zones.select("rectangle", *BOX), spec)
+        return pairs.groupBy("rectangle", *key_names).agg(F.count(F.lit(1)).alias("point_count"))
     per_line = zone_line_counts(points, zones, spec, keys)
     key_names = [c for c in per_line.columns if c not in ("line_no", "point_count")]
     return (

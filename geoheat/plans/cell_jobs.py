@@ -25,9 +25,13 @@ def pickup_cells(
     point_col: str = "pickup_point",
     time_col: str = "pickup_time",
     strict: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Valid pickups (point and time) binned into ``grid`` and clipped to it."""
-    pts = valid_pickups(trips.select("trip_id", point_col, time_col), point_col, time_col, strict=strict)
+    """Valid pickups (point and time) binned into ``grid`` and clipped to it.
+
+    ``keep`` names further trip columns to carry along.
+    """
+    pts = valid_pickups(trips.select("trip_id", point_col, time_col, *keep), point_col, time_col, strict=strict)
     return C.clip_cells(C.assign_cells(pts, grid, time_axis), grid)
 
 
