@@ -8,8 +8,8 @@ sum, so a replicate is "at least as extreme" exactly when its simulated sum
 reaches the observed block sum. The pseudo p-value in the direction of the
 observed score is ``(1 + #{replicates at least as extreme}) / (R + 1)``.
 
-Draws are uniform with replacement and come from ``xxhash64(seed, cell,
-replicate, slot)``, so they are the same on every run and when a lost task is
+Draws are uniform without replacement and come from ``xxhash64(seed, cell,
+replicate, draw)``, so they are the same on every run and when a lost task is
 recomputed. A draw names a grid cell by its index and looks its count up in
 the occupied-cell table. That table has at most one row per grid cell, so its
 size is bounded by the grid, not the trips; it is broadcast while the grid has
@@ -35,9 +35,30 @@ def cell_id(grid: Grid) -> Column:
     return ((F.col("z") - grid.min_z) * ny + (F.col("y") - grid.min_y)) * nx + (F.col("x") - grid.min_x)
 
 
-def _slots(k: Column) -> Column:
-    """``[1, ..., k]``, empty when ``k < 1``."""
-    return F.when(k >= 1, F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>"))
+def _draw_without_replacement(seed: int, n: int, k: Column) -> Column:
+    """``k`` distinct cell indices from ``0 .. n − 1`` other than ``cell``.
+
+    Draw *j* picks a rank uniformly among the ``n − 1 − j`` indices not yet
+    taken and maps it to that index by stepping over the taken ones in
+    ascending order, so the draws are a uniform sample without replacement.
+    It costs ``O(k²)`` per replicate, with ``k`` at most 26.
+    """
+    steps = F.when(k >= 1, F.sequence(F.lit(0), k - 1)).otherwise(F.array().cast("array<int>"))
+    picks = F.aggregate(
+        steps,
+        F.array(F.col("cell")),
+        lambda taken, j: F.concat(
+            taken,
+            F.array(
+                F.aggregate(
+                    F.array_sort(taken),
+                    F.pmod(F.xxhash64(F.lit(seed), F.col("cell"), F.col("r"), j), F.lit(n - 1) - j),
+                    lambda v, p: F.when(p <= v, v + 1).otherwise(v),
+                )
+            ),
+        ),
+    )
+    return F.slice(picks, 2, F.greatest(k, F.lit(0)) + 1)
 
 
 def permutation_pvalues(
@@ -58,12 +79,9 @@ def permutation_pvalues(
     lookup = counts.select(cell_id(grid).alias("drawn"), F.col("point_count").alias("drawn_count"))
     if n <= broadcast_cells:
         lookup = F.broadcast(lookup)
-    draws = (
-        scores.select("cell", "point_count", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("r"), "weight")
-        .select("cell", "point_count", "r", F.explode(_slots(F.col("weight") - 1)).alias("slot"))
-        .withColumn("u", F.pmod(F.xxhash64(F.lit(seed), "cell", "r", "slot"), F.lit(n - 1)))
-        .withColumn("drawn", F.when(F.col("u") >= F.col("cell"), F.col("u") + 1).otherwise(F.col("u")))
-    )
+    draws = scores.select(
+        "cell", "point_count", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("r"), "weight"
+    ).select("cell", "point_count", "r", F.explode(_draw_without_replacement(seed, n, F.col("weight") - 1)).alias("drawn"))
     sims = (
         draws.join(lookup, "drawn", "left")
         .groupBy("cell", "r")
