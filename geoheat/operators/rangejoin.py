@@ -102,17 +102,20 @@ def _inside(p: str, z: str) -> Column:
     )
 
 
-def points_in_zones(points: DataFrame, zones: DataFrame, spec: TileSpec = TileSpec()) -> DataFrame:
+def points_in_zones(
+    points: DataFrame, zones: DataFrame, spec: TileSpec = TileSpec(), keys: tuple[str, ...] = ()
+) -> DataFrame:
     """Inner range join: one row per (point row, zone row) with the point in the box.
 
     ``points`` needs non-NULL ``lon, lat``; ``zones`` needs the four box columns.
     Edges and corners count as inside. Every other column of both sides is kept
     (names must not clash). A point in several zones gives several rows;
-    repeated zone rows and repeated point rows each give rows.
+    repeated zone rows and repeated point rows each give rows. With ``keys``,
+    a point only meets zones with equal key columns (kept once, from the point).
     """
     tiles, levels, small = _plan_tiles(zones, spec)
     if not levels:
-        return _empty_join(points, zones)
+        return _empty_join(points, zones.drop(*keys))
     pcols, zcols = points.columns, zones.columns
     pt = points.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
     side = _side(F.col("level"), spec)
@@ -124,8 +127,10 @@ def points_in_zones(points: DataFrame, zones: DataFrame, spec: TileSpec = TileSp
         & (F.col("p.ty") == F.col("z.ty"))
         & _inside("p", "z")
     )
+    for k in keys:
+        cond = cond & (F.col(f"p.{k}") == F.col(f"z.{k}"))
     return pt.alias("p").join(zt.alias("z"), cond).select(
-        *[F.col(f"p.{c}") for c in pcols], *[F.col(f"z.{c}") for c in zcols]
+        *[F.col(f"p.{c}") for c in pcols], *[F.col(f"z.{c}") for c in zcols if c not in keys]
     )
 
 
