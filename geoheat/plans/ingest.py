@@ -4,9 +4,10 @@ All three keep their state in plain Parquet folders under a root the caller
 names, and every write is idempotent, so a job stopped at any point can simply
 be run again:
 
-* Trip rows are written per ``(pickup_month, source_file)`` partition with
-  dynamic partition overwrite; a file is recorded as loaded only after its rows
-  are written. Re-running rewrites the same partitions with the same rows.
+* Trip rows are written per ``(kind, pickup_month, source_file)`` partition
+  with dynamic partition overwrite; a file is recorded as loaded only after
+  its rows are written. Re-running rewrites the same partitions with the same
+  rows.
 * The merged cell-count table is versioned: merging file *k* writes version
   *k* in full from version *k − 1*, then records the file. Readers take the
   version named by the last record, so the table stays readable during a merge.
@@ -65,46 +66,54 @@ def load_trip_files(
     """Load every delivered file not yet loaded under ``root``; return (trips, quarantine).
 
     Rows are de-duplicated on ``trip_id`` (a repeated line is an identical row
-    of the same file), valid rows go to ``root/trips`` partitioned by pickup
-    month, rejected ones with their reason to ``root/quarantine``.
+    of the same file) and parsed once. One write stores both outcomes under
+    ``root/rows``, partitioned by ``kind`` (``trips`` or ``quarantine``), pickup
+    month and source file: valid rows are the trip table, rejected ones carry
+    their reason. A rebalance on the partition columns precedes the write, so
+    each task writes few folders, while adaptive execution splits the
+    partition of a file holding a large share of all rows over many tasks and
+    merges small ones.
     """
-    log_path, table_path, quarantine_path = f"{root}/loaded_files", f"{root}/trips", f"{root}/quarantine"
+    log_path, rows_path = f"{root}/loaded_files", f"{root}/rows"
     pending = files.select("file_id", "period")
     if _exists(spark, log_path):
         pending = pending.join(spark.read.parquet(log_path), "file_id", "left_anti")
     pending = pending.cache()
     if pending.limit(1).count():
-        rows = trips.join(pending.select("file_id"), "file_id", "left_semi").dropDuplicates(["trip_id"])
+        rows = trips.join(F.broadcast(pending.select("file_id")), "file_id", "left_semi").dropDuplicates(["trip_id"])
         parsed = parse_trips(rows, pending)
-        good = parsed.where(F.col("reason").isNull()).withColumns(
-            {"pickup_month": period_of("pickup_ts"), "source_file": F.col("file_id")}
+        out = parsed.withColumns(
+            {
+                "kind": F.when(F.col("reason").isNull(), "trips").otherwise("quarantine"),
+                "pickup_month": period_of("pickup_ts"),
+                "source_file": F.col("file_id"),
+            }
         )
         (
-            good.select(*INGESTED_COLUMNS, "pickup_month", "source_file")
+            out.select(*INGESTED_COLUMNS, "line_no", "reason", "kind", "pickup_month", "source_file")
+            .hint("rebalance", "kind", "pickup_month", "source_file")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("pickup_month", "source_file")
-            .parquet(table_path)
-        )
-        bad = parsed.where(F.col("reason").isNotNull()).withColumn("source_file", F.col("file_id"))
-        (
-            bad.select("file_id", "line_no", "trip_id", "reason", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_file")
-            .parquet(quarantine_path)
+            .partitionBy("kind", "pickup_month", "source_file")
+            .parquet(rows_path)
         )
         pending.select("file_id", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(log_path)
     pending.unpersist()
-    return read_ingested(spark, root), spark.read.parquet(quarantine_path).drop("source_file")
+    return read_ingested(spark, root), read_quarantine(spark, root)
 
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The loaded trip table, columns in their declared order and types."""
-    df = spark.read.parquet(f"{root}/trips")
+    df = spark.read.parquet(f"{root}/rows").where(F.col("kind") == "trips")
     return df.select(*INGESTED_COLUMNS).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected lines with their reason."""
+    df = spark.read.parquet(f"{root}/rows").where(F.col("kind") == "quarantine")
+    return df.select(F.col("file_id").cast("bigint"), "line_no", "trip_id", "reason")
+
+
 def ingest_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load all delivered files into a fresh trip table and return it as stored."""
     root = store.new_run_dir(spark, "ingest")
