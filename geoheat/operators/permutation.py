@@ -35,13 +35,13 @@ def cell_id(grid: Grid) -> Column:
     return ((F.col("z") - grid.min_z) * ny + (F.col("y") - grid.min_y)) * nx + (F.col("x") - grid.min_x)
 
 
-def _draw_without_replacement(seed: int, n: int, k: Column) -> Column:
+def _exact_draws(seed: int, n: int, k: Column) -> Column:
     """``k`` distinct cell indices from ``0 .. n − 1`` other than ``cell``.
 
     Draw *j* picks a rank uniformly among the ``n − 1 − j`` indices not yet
     taken and maps it to that index by stepping over the taken ones in
-    ascending order, so the draws are a uniform sample without replacement.
-    It costs ``O(k²)`` per replicate, with ``k`` at most 26.
+    ascending order. It costs ``O(k²)`` per replicate and runs interpreted,
+    so it only serves the rare replicates that :func:`_draws` cannot finish.
     """
     steps = F.when(k >= 1, F.sequence(F.lit(0), k - 1)).otherwise(F.array().cast("array<int>"))
     picks = F.aggregate(
@@ -61,6 +61,21 @@ def _draw_without_replacement(seed: int, n: int, k: Column) -> Column:
     return F.slice(picks, 2, F.greatest(k, F.lit(0)) + 1)
 
 
+def _candidates(seed: int, n: int, max_k: int = 26, spare: int = 6) -> Column:
+    """Distinct values among ``max_k + spare`` uniform draws over the cells other than ``cell``.
+
+    A fixed-size array of hash expressions, so it compiles with the rest of
+    the stage. The first ``k`` distinct values of an independent uniform
+    sequence are a uniform sample without replacement.
+    """
+    cell = F.col("cell")
+    draws = []
+    for j in range(max_k + spare):
+        u = F.pmod(F.xxhash64(F.lit(seed), cell, F.col("r"), F.lit(j)), F.lit(n - 1))
+        draws.append(F.when(u >= cell, u + 1).otherwise(u))
+    return F.array_distinct(F.array(*draws))
+
+
 def permutation_pvalues(
     counts: DataFrame,
     grid: Grid = REFERENCE_GRID,
@@ -79,9 +94,18 @@ def permutation_pvalues(
     lookup = counts.select(cell_id(grid).alias("drawn"), F.col("point_count").alias("drawn_count"))
     if n <= broadcast_cells:
         lookup = F.broadcast(lookup)
-    draws = scores.select(
-        "cell", "point_count", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("r"), "weight"
-    ).select("cell", "point_count", "r", F.explode(_draw_without_replacement(seed, n, F.col("weight") - 1)).alias("drawn"))
+    reps = scores.select(
+        "cell", "point_count", "weight", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("r")
+    ).withColumns({"k": F.greatest(F.col("weight") - 1, F.lit(0)), "cand": _candidates(seed, n)})
+    # Replicates whose candidates hold fewer than k distinct cells (only on
+    # very small grids) are drawn afresh, with another seed, by the exact method.
+    full = reps.where(F.size("cand") >= F.col("k")).select(
+        "cell", "point_count", "r", F.explode(F.slice("cand", 1, F.col("k"))).alias("drawn")
+    )
+    short = reps.where(F.size("cand") < F.col("k")).select(
+        "cell", "point_count", "r", F.explode(_exact_draws(seed + 1, n, F.col("k"))).alias("drawn")
+    )
+    draws = full.unionByName(short)
     sims = (
         draws.join(lookup, "drawn", "left")
         .groupBy("cell", "r")
