@@ -12,7 +12,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.functions.parsing import bind, parse_point, parse_rectangle, parse_time
+from geoheat.functions.parsing import (
+    NUMBER_PATTERN,
+    TIME_PATTERN,
+    bind,
+    parse_point,
+    parse_rectangle,
+    parse_time,
+)
 
 
 def _strict(value: Column, raw: Column, what: str) -> Column:
@@ -114,11 +121,51 @@ def pickup_calendar(
     )
 
 
+def staged_parse(df: DataFrame, point_col: str | None = None, time_col: str | None = None) -> DataFrame:
+    """Add ``lon, lat`` (from ``point_col``) and/or ``pickup_ts`` (from ``time_col``).
+
+    The same rules as :func:`parse_point` and :func:`parse_time`, written as a
+    chain of projections in which every intermediate value is referenced
+    twice, so the optimizer keeps the steps apart and each runs once per row,
+    all inside compiled code. Values are NULL when invalid; every row stays.
+    """
+    names = [c for c in df.columns if c not in ("lon", "lat", "pickup_ts")]
+    a, b, t = F.col("__a"), F.col("__b"), F.col("__t")
+    first, second, third, last = [], [], [], []
+    if point_col is not None:
+        first.append(F.split(F.translate(F.col(point_col), "()", ""), ",").alias("__p"))
+        second += [F.trim(F.get("__p", 0)).alias("__a"), F.trim(F.get("__p", 1)).alias("__b")]
+        third += [
+            F.when(a.rlike(NUMBER_PATTERN), a.try_cast("double")).alias("__a"),
+            F.when(b.rlike(NUMBER_PATTERN), b.try_cast("double")).alias("__b"),
+        ]
+        last += [F.when(F.abs(a) < F.lit(float("inf")), a).alias("lon"), F.when(F.abs(b) < F.lit(float("inf")), b).alias("lat")]
+    if time_col is not None:
+        first.append(F.trim(F.col(time_col)).alias("__t"))
+        second.append(t)
+        third.append(F.when(t.rlike(TIME_PATTERN), t.try_cast("timestamp_ntz")).alias("pickup_ts"))
+        last.append(F.col("pickup_ts"))
+    for step in (first, second, third, last):
+        df = df.select(*names, *step)
+    return df
+
+
+def _keep_complete(df: DataFrame, required: list[str]) -> DataFrame:
+    """Rows whose ``required`` columns are all non-NULL.
+
+    The rows pass through ``inline`` of a one-element array first, so the
+    filter, and any later filter on the parsed columns, stays above the parse
+    instead of being pushed below it and re-running it inside the predicate.
+    """
+    barrier = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+    return barrier.where(reduce(lambda x, y: x & y, [F.col(c).isNotNull() for c in required]))
+
+
 def valid_points(trips: DataFrame, point_col: str = "pickup_point", strict: bool = False) -> DataFrame:
     """Rows with a valid point, with ``lon, lat`` added (invalid rows drop, or fail when strict)."""
-    p = parse_point(F.col(point_col))
-    if strict:
-        p = _strict(p, F.col(point_col), "point")
+    if not strict:
+        return _keep_complete(staged_parse(spread(trips), point_col=point_col), ["lon", "lat"])
+    p = _strict(parse_point(F.col(point_col)), F.col(point_col), "point")
     df = keep_parsed(trips, {"__pt": p})
     return df.withColumns({"lon": F.col("__pt.lon"), "lat": F.col("__pt.lat")}).drop("__pt")
 
@@ -133,9 +180,12 @@ def valid_pickups(
 
     Invalid rows drop; with ``strict=True`` the first invalid value fails the job.
     """
+    if not strict:
+        parsed = staged_parse(spread(trips), point_col=point_col, time_col=time_col)
+        parsed = parsed.select(*[c for c in parsed.columns if c not in ("lon", "lat")], "lon", "lat")
+        return _keep_complete(parsed, ["lon", "lat", "pickup_ts"])
     p, t = parse_point(F.col(point_col)), parse_time(F.col(time_col))
-    if strict:
-        p, t = _strict(p, F.col(point_col), "point"), _strict(t, F.col(time_col), "time")
+    p, t = _strict(p, F.col(point_col), "point"), _strict(t, F.col(time_col), "time")
     df = keep_parsed(trips, {"__pt": p, "pickup_ts": t})
     return df.withColumns({"lon": F.col("__pt.lon"), "lat": F.col("__pt.lat")}).drop("__pt")
 
