@@ -63,7 +63,7 @@ def connected_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
     settled after ``max_rounds`` rounds (a round at least halves the distance
     from any cell to its final label, so this only guards against a bug).
     """
-    cells = cells.select(*_POS).distinct()
+    cells = cut_lineage(cells.select(*_POS).distinct())
     edges = cut_lineage(_neighbour_edges(cells))
     labels = cut_lineage(cells.select(*_POS, F.struct(*_POS).alias("label")))
     signature = _signature(labels)

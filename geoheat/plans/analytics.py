@@ -18,6 +18,7 @@ from geoheat.operators.prepare import valid_pickups, valid_points
 from geoheat.operators.trends import hot_spot_trends
 from geoheat.plans.cell_jobs import grid_counts
 from geoheat.sources import tables
+from geoheat.sources.store import cut_lineage
 
 # Four years of months, 2009-01 .. 2012-12, as the time axis of the trend cube.
 FIRST_MONTH = (2009, 1)
@@ -26,7 +27,7 @@ MONTHS = 48
 
 def hotspot_clusters(scores: DataFrame, z_hot: float = 1.96) -> DataFrame:
     """Hot cells (score ≥ ``z_hot``) with the touching cluster each belongs to."""
-    hot = scores.where(F.col("score") >= z_hot).select("x", "y", "z", "score")
+    hot = cut_lineage(scores.where(F.col("score") >= z_hot).select("x", "y", "z", "score"))
     labelled = connected_cells(hot.select("x", "y", "z"))
     return hot.join(labelled, ["x", "y", "z"]).select(
         "x", "y", "z", "score", "cluster_x", "cluster_y", "cluster_z", "cluster_size"
