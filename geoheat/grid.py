@@ -47,10 +47,10 @@ class Grid:
 
 # The standard city grid: 0.01° cells, x -7450..-7370 (longitude -74.50..-73.70),
 # y 4050..4090 (latitude 40.50..40.90), z = day of month 1..31; 102,951 cells.
-REFERENCE_GRID = Grid()
+CITY_GRID = Grid()
 
 # The same area with the day of the year (1..366) as the time axis.
-DAY_OF_YEAR_GRID = REFERENCE_GRID.with_z(1, 366)
+DAY_OF_YEAR_GRID = CITY_GRID.with_z(1, 366)
 
 
 @dataclass(frozen=True)

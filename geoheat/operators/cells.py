@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.grid import REFERENCE_GRID, Grid, GridBounds
+from geoheat.grid import CITY_GRID, Grid, GridBounds
 
 TIME_AXES = {
     "day_of_month": lambda ts: F.dayofmonth(ts),
@@ -27,7 +27,7 @@ def cell_index(coord: Column, cell_deg: Column | float) -> Column:
 
 def assign_cells(
     points: DataFrame,
-    grid: Grid = REFERENCE_GRID,
+    grid: Grid = CITY_GRID,
     time_axis: str | Column = "day_of_month",
     ts_col: str = "pickup_ts",
     cell_deg: Column | None = None,
@@ -55,7 +55,7 @@ def in_bounds(b: GridBounds, with_z: bool = True) -> Column:
     return cond
 
 
-def clip_cells(df: DataFrame, grid: Grid | GridBounds = REFERENCE_GRID, with_z: bool = True) -> DataFrame:
+def clip_cells(df: DataFrame, grid: Grid | GridBounds = CITY_GRID, with_z: bool = True) -> DataFrame:
     """Keep rows whose cell lies inside the grid, bounds inclusive."""
     b = grid.bounds() if isinstance(grid, Grid) else grid
     return df.where(in_bounds(b, with_z))
@@ -84,7 +84,7 @@ def sort_cells(counts: DataFrame) -> DataFrame:
     return counts.orderBy("z", "y", "x")
 
 
-def daily_cell_counts(points: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def daily_cell_counts(points: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Pickups per (calendar date, x, y) on the grid's map area, months not folded."""
     cells = assign_cells(points, grid).withColumn("pickup_date", F.to_date("pickup_ts"))
     return (

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions.stats import two_sided_normal_p
-from geoheat.grid import REFERENCE_GRID, Grid, GridBounds
+from geoheat.grid import CITY_GRID, Grid, GridBounds
 
 OFFSETS = [(dx, dy, dz) for dx in (-1, 0, 1) for dy in (-1, 0, 1) for dz in (-1, 0, 1)]
 
@@ -102,7 +102,7 @@ def _axis_span(v: Column, lo: Column, hi: Column) -> Column:
     return F.least(v + 1, hi) - F.greatest(v - 1, lo) + 1
 
 
-def weight_column(grid: Grid | GridBounds = REFERENCE_GRID, variant: str = "standard") -> Column:
+def weight_column(grid: Grid | GridBounds = CITY_GRID, variant: str = "standard") -> Column:
     """Neighbourhood weight W of the cell in the current row."""
     b = _bounds(grid)
     x, y, z = F.col("x"), F.col("y"), F.col("z")
@@ -116,7 +116,7 @@ def weight_column(grid: Grid | GridBounds = REFERENCE_GRID, variant: str = "stan
     return w.cast("int")
 
 
-def neighbour_weights(cells: DataFrame, grid: Grid | GridBounds = REFERENCE_GRID, variant: str = "standard") -> DataFrame:
+def neighbour_weights(cells: DataFrame, grid: Grid | GridBounds = CITY_GRID, variant: str = "standard") -> DataFrame:
     """Add ``weight``: grid cells in the 3×3×3 block (27 inside, 8 at a corner)."""
     return cells.withColumn("weight", weight_column(grid, variant))
 
@@ -135,7 +135,7 @@ def _mean_sd(total: Column, sum_sq: Column, n: Column) -> tuple[Column, Column]:
     return mean, sd
 
 
-def grid_moments(counts: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def grid_moments(counts: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """One row: ``n, total = Σc, sum_sq = Σc², mean, sd`` over all grid cells.
 
     Empty input gives zeros. ``Σc²`` is exact in 64 bits.
@@ -160,7 +160,7 @@ def score_column(S: Column, W: Column, mean: Column, sd: Column, n: Column, vari
 
 def gi_star_scores(
     counts: DataFrame,
-    grid: Grid | GridBounds = REFERENCE_GRID,
+    grid: Grid | GridBounds = CITY_GRID,
     variant: str = "standard",
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
@@ -186,7 +186,7 @@ def gi_star_scores(
     )
 
 
-def gi_star_all_cells(counts: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def gi_star_all_cells(counts: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Score every grid cell, empty ones included (``n`` rows).
 
     The grid is generated with ``spark.range`` and decoded into ``x, y, z``;

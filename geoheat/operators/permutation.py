@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators.gistar import gi_star_scores
 
 BROADCAST_CELLS = 4_000_000
@@ -78,7 +78,7 @@ def _candidates(seed: int, n: int, max_k: int = 26, spare: int = 6) -> Column:
 
 def permutation_pvalues(
     counts: DataFrame,
-    grid: Grid = REFERENCE_GRID,
+    grid: Grid = CITY_GRID,
     replicates: int = 99,
     seed: int = 12345,
     broadcast_cells: int = BROADCAST_CELLS,

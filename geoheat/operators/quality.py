@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import month_index, parse_point, parse_time, period_index, period_of
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators.cells import cell_index
 from geoheat.operators.prepare import add_parsed
 
@@ -20,7 +20,7 @@ def deduplicate_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates(["trip_id"])
 
 
-def with_validation(trips: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def with_validation(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Add ``bad_time``, ``bad_point`` and ``off_grid`` flags to every row.
 
     ``off_grid`` holds for rows with a valid point and time whose map cell lies
@@ -54,7 +54,7 @@ def quarantine_lines(trips: DataFrame) -> DataFrame:
     return rejected.dropDuplicates(["file_id", "line_no"])
 
 
-def validation_report(trips: DataFrame, files: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def validation_report(trips: DataFrame, files: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Per delivered file: lines, distinct trips and counts of each failed check.
 
     Counted in two steps, per ``(file_id, trip_id)`` and then per file, so the

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators import zones as Z
@@ -58,7 +58,7 @@ def hot_cells_from_text(
     k: int | None = 50,
     variant: str = "standard",
     strict: bool = False,
-    grid: Grid = REFERENCE_GRID,
+    grid: Grid = CITY_GRID,
 ) -> DataFrame:
     """``x, y, z, score`` of the ``k`` top cells, best first, from trip text."""
     pts = valid_pickups(scan_trips(spark, points_path), strict=strict)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import month_index
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.clusters import connected_cells
@@ -42,10 +42,10 @@ def hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gi_star_permutation_pvalues_job(spark: SparkSession, tables_dir: str, replicates: int = 99) -> DataFrame:
     """Pseudo p-values of every occupied cell's score from ``replicates`` randomisations."""
-    return permutation_pvalues(grid_counts(tables.trips(spark, tables_dir)), REFERENCE_GRID, replicates)
+    return permutation_pvalues(grid_counts(tables.trips(spark, tables_dir)), CITY_GRID, replicates)
 
 
-def monthly_cube(trips: DataFrame, grid: Grid = REFERENCE_GRID) -> DataFrame:
+def monthly_cube(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     """Gi* of every ``(x, y, month)`` bin of the map area over the four years.
 
     The cube's time axis is the month (1 = 2009-01), so a bin's neighbourhood
@@ -101,4 +101,4 @@ def pickup_kmeans(points: DataFrame, k: int = 12, seed: int = 7, max_iter: int =
 def pickup_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
     """Demand clusters of the valid pickups on the analysis area."""
     pts = valid_points(tables.trips(spark, tables_dir).select("pickup_point")).select("lon", "lat")
-    return pickup_kmeans(pts.where(C.envelope_filter(REFERENCE_GRID)), k)
+    return pickup_kmeans(pts.where(C.envelope_filter(CITY_GRID)), k)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.grid import DAY_OF_YEAR_GRID, REFERENCE_GRID, Grid
+from geoheat.grid import DAY_OF_YEAR_GRID, CITY_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import extract_points, pickup_calendar, valid_pickups
@@ -20,7 +20,7 @@ from geoheat.sources import tables
 
 def pickup_cells(
     trips: DataFrame,
-    grid: Grid = REFERENCE_GRID,
+    grid: Grid = CITY_GRID,
     time_axis: str = "day_of_month",
     point_col: str = "pickup_point",
     time_col: str = "pickup_time",
@@ -35,7 +35,7 @@ def pickup_cells(
     return C.clip_cells(C.assign_cells(pts, grid, time_axis), grid)
 
 
-def grid_counts(trips: DataFrame, grid: Grid = REFERENCE_GRID, **kw) -> DataFrame:
+def grid_counts(trips: DataFrame, grid: Grid = CITY_GRID, **kw) -> DataFrame:
     return C.cell_counts(pickup_cells(trips, grid, **kw))
 
 
@@ -44,7 +44,7 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, tables_dir: str, variant: str = "standard") -> DataFrame:
-    return G.gi_star_scores(_counts(spark, tables_dir), REFERENCE_GRID, variant)
+    return G.gi_star_scores(_counts(spark, tables_dir), CITY_GRID, variant)
 
 
 # ---------------------------------------------------------------- parsing

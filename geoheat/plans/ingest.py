@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import parse_point, parse_time, period_of
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import add_parsed, valid_zones
 from geoheat.plans.cell_jobs import pickup_cells
@@ -193,7 +193,7 @@ def merge_file_counts(spark: SparkSession, file_counts: DataFrame, file_id: int,
 
 
 def incremental_cell_counts(
-    spark: SparkSession, trips: DataFrame, files: DataFrame, root: str, grid: Grid = REFERENCE_GRID
+    spark: SparkSession, trips: DataFrame, files: DataFrame, root: str, grid: Grid = CITY_GRID
 ) -> DataFrame:
     """Merge every delivered file, in arrival order, into the stored counts at ``root``.
 
@@ -224,7 +224,7 @@ def incremental_cell_counts_job(spark: SparkSession, tables_dir: str) -> DataFra
     return incremental_cell_counts(spark, tables.trips(spark, tables_dir), tables.trip_files(spark, tables_dir), root)
 
 
-def hot_cells_from_counts(counts: DataFrame, grid: Grid = REFERENCE_GRID, k: int = 50) -> DataFrame:
+def hot_cells_from_counts(counts: DataFrame, grid: Grid = CITY_GRID, k: int = 50) -> DataFrame:
     """The ``k`` top cells from a stored per-cell count table, without the trips."""
     scores = G.gi_star_scores(counts.select("x", "y", "z", "point_count"), grid)
     return G.top_cells(scores, k, with_rank=False).select("x", "y", "z", "score")

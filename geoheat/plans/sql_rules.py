@@ -10,9 +10,9 @@ table names, and compare.
 from __future__ import annotations
 
 from geoheat.functions.parsing import NUMBER_PATTERN, TIME_PATTERN
-from geoheat.grid import REFERENCE_GRID
+from geoheat.grid import CITY_GRID
 
-G = REFERENCE_GRID
+G = CITY_GRID
 
 
 def number(expr: str) -> str:

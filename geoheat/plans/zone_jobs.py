@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.grid import REFERENCE_GRID
+from geoheat.grid import CITY_GRID
 from geoheat.operators import cells as C
 from geoheat.operators import zones as Z
 from geoheat.operators.prepare import normalize_zones, valid_pickups
@@ -159,7 +159,7 @@ FROM d a JOIN d b ON a.rectangle < b.rectangle COLLATE "binary"
 
 def uncovered_pickups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per map cell of the grid, the pickups that lie in no zone."""
-    g = REFERENCE_GRID
+    g = CITY_GRID
     pts = _points(spark, tables_dir).withColumns(
         {"x": C.cell_index(F.col("lon"), g.cell_deg), "y": C.cell_index(F.col("lat"), g.cell_deg)}
     )

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from geoheat.functions.parsing import period_of
-from geoheat.grid import REFERENCE_GRID, Grid
+from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import valid_pickups, valid_points
@@ -102,7 +102,7 @@ def zone_counts_stream(
 
 
 def daily_cell_counts_stream(
-    trips: DataFrame, root: str, grid: Grid = REFERENCE_GRID, until_done: bool = True
+    trips: DataFrame, root: str, grid: Grid = CITY_GRID, until_done: bool = True
 ) -> StreamingQuery:
     """Per (pickup date, x, y) counts; a late row updates its own, earlier date."""
     pts = valid_pickups(trips.select("pickup_point", "pickup_time"))
@@ -111,7 +111,7 @@ def daily_cell_counts_stream(
 
 
 def hot_cells_stream(
-    trips: DataFrame, root: str, grid: Grid = REFERENCE_GRID, k: int = 50, until_done: bool = True
+    trips: DataFrame, root: str, grid: Grid = CITY_GRID, k: int = 50, until_done: bool = True
 ) -> StreamingQuery:
     """Refresh the top ``k`` Gi* cells after every batch from the running cell counts."""
     pts = valid_pickups(trips.select("pickup_point", "pickup_time"))
