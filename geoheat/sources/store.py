@@ -45,3 +45,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    For results that several later steps read: they are computed once, the plan
+    after them stays short, and a lost executor costs no recomputation.
+    """
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
