@@ -152,6 +152,21 @@ def near_duplicates(
     return fps.join(classes, "fp", "left").select("id", "fp", "component")
 
 
+def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One document of each component of near duplicates: the one with the smallest id, all columns kept.
+
+    Rows that repeat an id are one document, of which one row stays. Rows without
+    an id stay.
+    """
+    found = near_duplicates(docs, words_per_shingle, max_bits, id_col, text_col)
+    dropped = found.where("id != component").select(F.col("id").alias("__id")).distinct()
+    kept = docs.join(dropped, F.col(id_col).cast("bigint") == F.col("__id"), "left_anti")
+    repeated = docs.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(kept.where(F.col(id_col).isNull()))
+
+
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's fingerprint (3-word shingles) and its component at 2 bits or fewer."""
     found = near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))

@@ -163,6 +163,19 @@ def _occurrences(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
     return docs.mapInArrow(run, "id bigint, terms array<int>, counts array<int>, others bigint")
 
 
+def _document_frequencies(held: DataFrame, terms: int) -> DataFrame:
+    """``term, documents`` over all documents, counted batch by batch before the shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(terms, dtype=np.int64)
+        for batch in batches:
+            counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=terms)
+        held_terms = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(held_terms.astype(np.int32)), pa.array(counts[held_terms])], ["term", "n"])
+
+    return held.select("terms").mapInArrow(run, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("documents"))
+
+
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every document by its nearest labelled examples.
 
@@ -177,12 +190,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sample = stage(labelled_sample(labels, label_col, MAX_EXAMPLES), "toxicity-sample")
-    vocabulary = _associated_terms(rows.join(F.broadcast(sample), "id"))
+    # Copies of one text would make all its words look associated with its label.
+    vocabulary = _associated_terms(rows.join(F.broadcast(sample), "id").dropDuplicates(["text"]))
     held = stage(_occurrences(rows, vocabulary), "toxicity-terms")
 
     total = held.count()
     idf = np.full(len(vocabulary) + 1, np.log(total + 1.0) + 1)
-    for term, n in held.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
+    for term, n in _document_frequencies(held, len(vocabulary)).collect():
         idf[term] = np.log((total + 1) / (n + 1)) + 1
     idf[-1] = 1.0  # every text holds the background term
 
