@@ -64,14 +64,15 @@ class Codec:
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours while a piece covers them, the best score first, then the leftmost."""
-        parts = list(text)
-        while len(parts) > 1:
-            pairs = [a + b for a, b in zip(parts, parts[1:])]
-            best = max(pairs, key=lambda p: self.scores.get(p, -np.inf))
-            if best not in self.scores:
-                break
+        parts, score = list(text), self.scores.get
+        pairs = [score(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
+        while pairs and (best := max(pairs)) > -np.inf:
             at = pairs.index(best)
-            parts[at : at + 2] = [best]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del pairs[at]
+            for i in (at - 1, at):
+                if 0 <= i < len(pairs):
+                    pairs[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
     def _may_follow(self, before: str, piece: str) -> bool:
