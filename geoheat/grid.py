@@ -52,6 +52,9 @@ CITY_GRID = Grid()
 # The same area with the day of the year (1..366) as the time axis.
 DAY_OF_YEAR_GRID = CITY_GRID.with_z(1, 366)
 
+# The same area with the week of the year (1..53, counted from 1 January) as the time axis.
+WEEK_GRID = CITY_GRID.with_z(1, 53)
+
 
 @dataclass(frozen=True)
 class GridBounds:

@@ -5,20 +5,7 @@ given cells and whose edges join cells differing by at most 1 on every axis.
 
 Edges come from the same scatter used for block sums: each cell emits its 26
 neighbour positions and an equi-join on the position keeps the occupied ones,
-so no pair of distant cells is ever compared. Components are then found by
-min-label propagation with pointer jumping:
-
-1. every cell takes the smallest label among itself and its neighbours;
-2. every cell then takes the label of the cell its label names.
-
-Each round ends with one small aggregate of the label fields to see whether
-anything changed.
-
-Labels only decrease and always name a member of the same component, so the
-loop stops when a round changes nothing, after a number of rounds that grows
-with the logarithm of the component diameter rather than the diameter itself.
-Each round is checkpointed in the shared checkpoint folder, which keeps the
-plan short and lets a lost executor recompute from the last round only.
+so no pair of distant cells is ever compared.
 """
 
 from __future__ import annotations
@@ -26,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.operators.components import connected_components
 from geoheat.operators.gistar import OFFSETS
 from geoheat.sources.store import cut_lineage
 
@@ -47,54 +35,20 @@ def _neighbour_edges(cells: DataFrame) -> DataFrame:
     return probes.join(targets, ["nx", "ny", "nz"])
 
 
-def _signature(labels: DataFrame) -> tuple:
-    """Sums of the label fields: labels only decrease in ``(x, y, z)`` order, so
-    the sums are unchanged exactly when no label changed."""
-    row = labels.agg(*(F.sum(f"label.{c}") for c in _POS)).first()
-    return tuple(row)
-
-
-def connected_cells(cells: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_cells(cells: DataFrame) -> DataFrame:
     """Label each cell with its cluster.
 
     ``cells`` holds distinct ``x, y, z``. Returns ``x, y, z, cluster_x,
     cluster_y, cluster_z, cluster_size`` where the cluster is named by its
-    smallest member in ``(x, y, z)`` order. Raises if the labels have not
-    settled after ``max_rounds`` rounds (a round at least halves the distance
-    from any cell to its final label, so this only guards against a bug).
+    smallest member in ``(x, y, z)`` order.
     """
     cells = cut_lineage(cells.select(*_POS).distinct())
-    edges = cut_lineage(_neighbour_edges(cells))
-    labels = cut_lineage(cells.select(*_POS, F.struct(*_POS).alias("label")))
-    signature = _signature(labels)
-    for _ in range(max_rounds):
-        stepped = (
-            edges.join(
-                labels.select(
-                    F.col("x").alias("nx"), F.col("y").alias("ny"), F.col("z").alias("nz"),
-                    F.col("label").alias("nlabel"),
-                ),
-                ["nx", "ny", "nz"],
-            )
-            .groupBy(*_POS)
-            .agg(F.min("nlabel").alias("label"))
-        )
-        roots = stepped.select(F.struct(*_POS).alias("label"), F.col("label").alias("root_label"))
-        labels = cut_lineage(
-            stepped.join(roots, "label", "left").select(
-                *_POS, F.least("label", F.coalesce("root_label", "label")).alias("label")
-            )
-        )
-        previous, signature = signature, _signature(labels)
-        if signature == previous:
-            break
-    else:
-        raise RuntimeError(f"cluster labels did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        *_POS,
-        F.col("label.x").alias("cluster_x"),
-        F.col("label.y").alias("cluster_y"),
-        F.col("label.z").alias("cluster_z"),
+    neighbours = F.struct(*[F.col(f"n{c}").alias(c) for c in _POS])
+    edges = _neighbour_edges(cells).select(F.struct(*_POS).alias("a"), neighbours.alias("b"))
+    labels = connected_components(edges)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        *[F.col(f"node.{c}").alias(c) for c in _POS],
+        *[F.col(f"component.{c}").alias(f"cluster_{c}") for c in _POS],
         F.col("cluster_size").cast("bigint"),
     )

@@ -28,22 +28,6 @@ def _strict(value: Column, raw: Column, what: str) -> Column:
     return bind(value, lambda v: F.when(v.isNull(), F.raise_error(message)).otherwise(v))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than that.
-
-    A small table stored as one Parquet row group is read by a single task;
-    parsing is the costly step, so such input is first dealt round-robin over
-    the session's default parallelism. Large inputs already arrive in many
-    splits and pass through untouched, without a shuffle.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def keep_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     """Rows whose parsed values are all non-NULL, with those values added.
 
@@ -52,7 +36,6 @@ def keep_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     above it, instead of being pushed below the projection and re-running the
     parse inside every predicate.
     """
-    df = spread(df)
     row = F.struct(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in parsed.items()])
 
     def complete(r: Column) -> Column:
@@ -67,7 +50,6 @@ def add_parsed(df: DataFrame, parsed: dict[str, Column]) -> DataFrame:
     Like :func:`keep_parsed`, the rows pass through ``inline`` of a one-element
     array, so later filters on the new columns do not re-run the parse.
     """
-    df = spread(df)
     row = F.struct(*[F.col(c) for c in df.columns], *[v.alias(k) for k, v in parsed.items()])
     return df.select(F.inline(F.array(row)))
 
@@ -164,7 +146,7 @@ def _keep_complete(df: DataFrame, required: list[str]) -> DataFrame:
 def valid_points(trips: DataFrame, point_col: str = "pickup_point", strict: bool = False) -> DataFrame:
     """Rows with a valid point, with ``lon, lat`` added (invalid rows drop, or fail when strict)."""
     if not strict:
-        return _keep_complete(staged_parse(spread(trips), point_col=point_col), ["lon", "lat"])
+        return _keep_complete(staged_parse(trips, point_col=point_col), ["lon", "lat"])
     p = _strict(parse_point(F.col(point_col)), F.col(point_col), "point")
     df = keep_parsed(trips, {"__pt": p})
     return df.withColumns({"lon": F.col("__pt.lon"), "lat": F.col("__pt.lat")}).drop("__pt")
@@ -181,7 +163,7 @@ def valid_pickups(
     Invalid rows drop; with ``strict=True`` the first invalid value fails the job.
     """
     if not strict:
-        parsed = staged_parse(spread(trips), point_col=point_col, time_col=time_col)
+        parsed = staged_parse(trips, point_col=point_col, time_col=time_col)
         parsed = parsed.select(*[c for c in parsed.columns if c not in ("lon", "lat")], "lon", "lat")
         return _keep_complete(parsed, ["lon", "lat", "pickup_ts"])
     p, t = parse_point(F.col(point_col)), parse_time(F.col(time_col))

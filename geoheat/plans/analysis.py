@@ -48,6 +48,7 @@ def hot_zone_analysis(
     """Zone hotness: pickups per zone rectangle, written as CSV when a path is given."""
     result = hot_zones_from_text(spark, points_path, zones_path, include_empty, strict)
     if output_path is not None:
+        result = result.persist()  # a bounded list, computed once for the file and the caller
         write_result(result, output_path)
     return result
 
@@ -80,5 +81,6 @@ def hot_cell_analysis(
     if not with_score:
         result = result.select("x", "y", "z")
     if output_path is not None:
+        result = result.persist()  # a bounded list, computed once for the file and the caller
         write_result(result, output_path)
     return result

@@ -20,10 +20,6 @@ from geoheat.plans.cell_jobs import grid_counts
 from geoheat.sources import tables
 from geoheat.sources.store import cut_lineage
 
-# Four years of months, 2009-01 .. 2012-12, as the time axis of the trend cube.
-FIRST_MONTH = (2009, 1)
-MONTHS = 48
-
 
 def hotspot_clusters(scores: DataFrame, z_hot: float = 1.96) -> DataFrame:
     """Hot cells (score ≥ ``z_hot``) with the touching cluster each belongs to."""
@@ -40,22 +36,34 @@ def hotspot_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hotspot_clusters(scores)
 
 
+def cluster_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per hotspot cluster: its smallest cell, size, span in days and peak score."""
+    cluster = ["cluster_x", "cluster_y", "cluster_z", "cluster_size"]
+    return hotspot_clusters_job(spark, tables_dir).groupBy(*cluster).agg(
+        (F.max("z") - F.min("z") + 1).alias("span_days"), F.max("score").alias("peak_score")
+    )
+
+
 def gi_star_permutation_pvalues_job(spark: SparkSession, tables_dir: str, replicates: int = 99) -> DataFrame:
     """Pseudo p-values of every occupied cell's score from ``replicates`` randomisations."""
     return permutation_pvalues(grid_counts(tables.trips(spark, tables_dir)), CITY_GRID, replicates)
 
 
 def monthly_cube(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
-    """Gi* of every ``(x, y, month)`` bin of the map area over the four years.
+    """Gi* of every ``(x, y, month)`` bin of the map area, from the first month with pickups to the last.
 
-    The cube's time axis is the month (1 = 2009-01), so a bin's neighbourhood
+    The cube's time axis ``t`` counts months from 1, so a bin's neighbourhood
     spans the adjacent months, and every bin, empty ones included, is scored.
     """
-    cube_grid = Grid(grid.cell_deg, grid.min_x, grid.max_x, grid.min_y, grid.max_y, 1, MONTHS)
-    base = FIRST_MONTH[0] * 12 + FIRST_MONTH[1] - 1
     pts = valid_pickups(trips.select("pickup_point", "pickup_time"))
-    cells = C.clip_cells(C.assign_cells(pts, cube_grid, month_index(F.col("pickup_ts")) - base + 1), cube_grid)
-    scores = G.gi_star_all_cells(C.cell_counts(cells), cube_grid)
+    months = C.cell_counts(
+        C.assign_cells(pts.where(C.envelope_filter(grid)), grid, month_index(F.col("pickup_ts")))
+    )
+    months = cut_lineage(C.clip_cells(months, grid, with_z=False))
+    first, last = months.agg(F.coalesce(F.min("z"), F.lit(1)), F.coalesce(F.max("z"), F.lit(1))).first()
+    cube_grid = Grid(grid.cell_deg, grid.min_x, grid.max_x, grid.min_y, grid.max_y, 1, last - first + 1)
+    counts = C.clip_cells(months.withColumn("z", F.col("z") - first + 1), cube_grid)
+    scores = G.gi_star_all_cells(counts.select("x", "y", "z", "point_count"), cube_grid)
     return scores.select("x", "y", F.col("z").alias("t"), "point_count", "score")
 
 
@@ -99,6 +107,6 @@ def pickup_kmeans(points: DataFrame, k: int = 12, seed: int = 7, max_iter: int =
 
 
 def pickup_kmeans_job(spark: SparkSession, tables_dir: str, k: int = 12) -> DataFrame:
-    """Demand clusters of the valid pickups on the analysis area."""
+    """Demand clusters of all valid pickup positions."""
     pts = valid_points(tables.trips(spark, tables_dir).select("pickup_point")).select("lon", "lat")
-    return pickup_kmeans(pts.where(C.envelope_filter(CITY_GRID)), k)
+    return pickup_kmeans(pts, k)

@@ -7,10 +7,10 @@ constant states the same result in plain SQL over the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.grid import DAY_OF_YEAR_GRID, CITY_GRID, Grid
+from geoheat.grid import CITY_GRID, DAY_OF_YEAR_GRID, WEEK_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import extract_points, pickup_calendar, valid_pickups
@@ -21,7 +21,7 @@ from geoheat.sources import tables
 def pickup_cells(
     trips: DataFrame,
     grid: Grid = CITY_GRID,
-    time_axis: str = "day_of_month",
+    time_axis: str | Column = "day_of_month",
     point_col: str = "pickup_point",
     time_col: str = "pickup_time",
     strict: bool = False,
@@ -314,6 +314,14 @@ def hot_cells_by_day_of_year_job(spark: SparkSession, tables_dir: str) -> DataFr
     return top.select(F.col("rank").cast("int"), "x", "y", "z", "score")
 
 
+def hot_cells_by_week_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 top cells on a grid whose time axis is the week of the year, years folded together."""
+    week = F.floor((F.dayofyear("pickup_ts") - 1) / 7) + 1
+    counts = grid_counts(tables.trips(spark, tables_dir), WEEK_GRID, time_axis=week)
+    top = G.top_cells(G.gi_star_scores(counts, WEEK_GRID), 50)
+    return top.select(F.col("rank").cast("int"), "x", "y", "z", "score")
+
+
 def hot_cells_on_grid_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 top cells of every grid in the grid table."""
     from geoheat.plans.grids import hot_cells_on_grids

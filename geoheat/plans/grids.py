@@ -10,9 +10,6 @@ from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import valid_pickups
 
-# Grid definitions are configuration, read once on the driver to build the plan.
-MAX_GRIDS = 1000
-
 
 def hot_cells_on_grids(trips: DataFrame, grids: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` top cells of every grid, as ``grid_name, rank, x, y, z, score``.
@@ -20,9 +17,8 @@ def hot_cells_on_grids(trips: DataFrame, grids: DataFrame, k: int = 50) -> DataF
     One scan of the trips serves every grid: each valid pickup is binned once
     per grid, and counts, moments and scores are keyed by grid name.
     """
-    defs = [r.asDict() for r in grids.limit(MAX_GRIDS + 1).collect()]
-    if len(defs) > MAX_GRIDS:
-        raise ValueError(f"more than {MAX_GRIDS} grid definitions")
+    # Grid definitions are configuration, read once on the driver to build the plan.
+    defs = [r.asDict() for r in grids.collect()]
     if not defs:
         return trips.sparkSession.createDataFrame(
             [], "grid_name string, rank int, x bigint, y bigint, z bigint, score double"

@@ -15,6 +15,8 @@ be run again:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,16 @@ INGESTED_COLUMNS = (
 )
 
 
+#: Types of the stored rows, so that folders without any can be read.
+ROWS_SCHEMA = (
+    "trip_id bigint, file_id bigint, period string, pickup_ts timestamp_ntz, lon double, lat double, "
+    "dropoff_ts timestamp_ntz, dropoff_lon double, dropoff_lat double, vendor string, passengers int, "
+    "distance double, payment string, fare double, tip double, total double, ingested_at timestamp_ntz, "
+    "line_no int, reason string, kind string, pickup_month string, source_file bigint"
+)
+_COUNTS_SCHEMA = "x bigint, y bigint, z bigint, point_count bigint"
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,13 +116,13 @@ def load_trip_files(
 
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The loaded trip table, columns in their declared order and types."""
-    df = spark.read.parquet(f"{root}/rows").where(F.col("kind") == "trips")
+    df = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("kind") == "trips")
     return df.select(*INGESTED_COLUMNS).withColumn("file_id", F.col("file_id").cast("bigint"))
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with their reason."""
-    df = spark.read.parquet(f"{root}/rows").where(F.col("kind") == "quarantine")
+    df = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("kind") == "quarantine")
     return df.select(F.col("file_id").cast("bigint"), "line_no", "trip_id", "reason")
 
 
@@ -170,7 +182,7 @@ def current_counts(spark: SparkSession, root: str) -> DataFrame | None:
     if not versions:
         return None
     version, file_id = versions[-1]
-    return spark.read.parquet(f"{root}/counts/v{version:06d}-f{file_id}")
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(f"{root}/counts/v{version:06d}-f{file_id}")
 
 
 def merge_file_counts(spark: SparkSession, file_counts: DataFrame, file_id: int, root: str) -> int:
@@ -195,23 +207,25 @@ def merge_file_counts(spark: SparkSession, file_counts: DataFrame, file_id: int,
 def incremental_cell_counts(
     spark: SparkSession, trips: DataFrame, files: DataFrame, root: str, grid: Grid = CITY_GRID
 ) -> DataFrame:
-    """Merge every delivered file, in arrival order, into the stored counts at ``root``.
+    """Merge every file not yet merged, in arrival order, into the stored counts at ``root``.
 
-    All files' per-cell counts are computed in one pass over the trips and kept
-    as a staged table partitioned by file; each merge then reads only its
-    file's partition, which is bounded by the grid size.
+    The new files' per-cell counts are computed in one pass over their trips and
+    staged in a folder of this call, partitioned by file; each merge then reads
+    only its file's partition, which is bounded by the grid size. A call that was
+    stopped leaves its staged counts unused: the next one stages what is missing.
     """
-    staged = f"{root}/file_counts"
-    fs, staged_path = _fs(spark, staged)
-    if not fs.exists(staged_path.suffix("/_SUCCESS")):
-        per_file = pickup_cells(trips, grid, keep=("file_id",))
-        per_file.groupBy("file_id", "x", "y", "z").agg(F.count(F.lit(1)).alias("point_count")).write.mode(
-            "overwrite"
-        ).partitionBy("file_id").parquet(staged)
-    counts = spark.read.schema("x bigint, y bigint, z bigint, point_count bigint, file_id bigint").parquet(staged)
-    order = files.select("file_id", "arrived_at").orderBy("arrived_at", "file_id").collect()
-    for row in order:
-        merge_file_counts(spark, counts.where(F.col("file_id") == row["file_id"]), row["file_id"], root)
+    merged = {file_id for _, file_id in merged_versions(spark, root)}
+    arrived = files.select("file_id", "arrived_at").orderBy("arrived_at", "file_id").collect()
+    pending = [row["file_id"] for row in arrived if row["file_id"] not in merged]
+    if pending:
+        staged = f"{root}/file_counts/{uuid.uuid4().hex}"
+        new = spark.createDataFrame([(i,) for i in pending], "file_id bigint")
+        per_file = pickup_cells(trips.join(new, "file_id", "left_semi"), grid, keep=("file_id",))
+        per_file = per_file.groupBy("file_id", "x", "y", "z").agg(F.count(F.lit(1)).alias("point_count"))
+        per_file.write.partitionBy("file_id").parquet(staged)
+        counts = spark.read.schema("x bigint, y bigint, z bigint, point_count bigint, file_id bigint").parquet(staged)
+        for file_id in pending:
+            merge_file_counts(spark, counts.where(F.col("file_id") == file_id), file_id, root)
     result = current_counts(spark, root)
     if result is None:
         return spark.createDataFrame([], "x bigint, y bigint, z bigint, point_count bigint")

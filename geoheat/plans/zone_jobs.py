@@ -207,6 +207,19 @@ def zone_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Z.zone_counts(pts, _zones(spark, tables_dir), keys=(day,)).select("rectangle", "pickup_date", "point_count")
 
 
+def zone_counts_by_hour_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches per (rectangle text, hour of day), all dates together."""
+    hour = F.hour("pickup_ts").alias("hour")
+    counts = Z.zone_counts(_timed_points(spark, tables_dir), _zones(spark, tables_dir), keys=(hour,))
+    return counts.select("rectangle", "hour", "point_count")
+
+
+ZONE_COUNTS_BY_HOUR_SQL = f"""
+WITH {R.MATCHES.strip()}
+SELECT rectangle, CAST(hour(pickup_ts) AS INTEGER) AS hour, count(*)::BIGINT AS point_count
+FROM matches WHERE pickup_ts IS NOT NULL GROUP BY ALL"""
+
+
 ZONE_DAILY_COUNTS_SQL = f"""
 WITH {R.MATCHES.strip()}
 SELECT rectangle, CAST(pickup_ts AS DATE) AS pickup_date, count(*)::BIGINT AS point_count

@@ -23,6 +23,9 @@ GRIDS_SCHEMA = (
     "max_y bigint, min_z bigint, max_z bigint"
 )
 
+#: Inputs up to this size are dealt over all cores after reading.
+SMALL_BYTES = 256 << 20
+
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
     "trip_files": TRIP_FILES_SCHEMA,
@@ -40,8 +43,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def deal_small_input(df: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a small input in a few files over all cores.
+
+    A small file is read by one task, and parsing its text is the costly step.
+    File sizes alone decide, so no job runs; larger inputs are read in many
+    splits already and pass without a shuffle.
+    """
+    spark = df.sparkSession
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [fs.getContentSummary(status.getPath()) for status in fs.globStatus(p) or []]
+    cores = spark.sparkContext.defaultParallelism
+    small = sum(s.getLength() for s in found) <= SMALL_BYTES and sum(s.getFileCount() for s in found) < cores
+    return df.repartition(cores) if small else df
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trips")
+    return deal_small_input(read_table(spark, tables_dir, "trips"), f"{tables_dir.rstrip('/')}/trips.parquet")
 
 
 def trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:

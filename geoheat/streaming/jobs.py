@@ -151,20 +151,28 @@ def ingest_trips_stream(trips: DataFrame, files: DataFrame, root: str, until_don
     """
     from geoheat.plans.ingest import INGESTED_COLUMNS, parse_trips
 
+    rejected_columns = "file_id bigint, line_no int, trip_id bigint, reason string"
+
     def handle(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         parsed = parse_trips(batch.dropDuplicates(["trip_id"]), files).persist()
         good = parsed.where(F.col("reason").isNull()).withColumn("pickup_month", period_of("pickup_ts"))
         earlier = _published_batches(spark, f"{root}/trips", epoch)
+        bad = parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "trip_id", "reason")
         if earlier:
-            seen = spark.read.option("basePath", f"{root}/trips").parquet(*earlier).select("pickup_month", "trip_id")
-            good = good.join(seen, ["pickup_month", "trip_id"], "left_anti")
+            # Anti-joins do not prune partitions by themselves, so the batch's few months are named.
+            months = [r["pickup_month"] for r in good.select("pickup_month").distinct().collect()]
+            stored = spark.read.schema("trip_id bigint, pickup_month string").option("basePath", f"{root}/trips").parquet(*earlier)
+            good = good.join(stored.where(F.col("pickup_month").isin(months)), ["pickup_month", "trip_id"], "left_anti")
+            rejected = [path.replace(f"{root}/trips/", f"{root}/quarantine/") for path in earlier]
+            bad = bad.join(spark.read.schema(rejected_columns).parquet(*rejected), ["file_id", "line_no", "trip_id"], "left_anti")
+        bad.select("file_id", "line_no", "trip_id", "reason").write.mode("overwrite").parquet(
+            f"{root}/quarantine/batch={epoch:012d}"
+        )
+        # The trips folder marks the batch as published, so it is written last.
         good.select(*INGESTED_COLUMNS, "pickup_month").write.mode("overwrite").partitionBy("pickup_month").parquet(
             f"{root}/trips/batch={epoch:012d}"
         )
-        parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "trip_id", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{root}/quarantine/batch={epoch:012d}")
         parsed.unpersist()
 
     return _start(trips, root, handle, mode="append", until_done=until_done)
@@ -172,9 +180,9 @@ def ingest_trips_stream(trips: DataFrame, files: DataFrame, root: str, until_don
 
 def read_stream_table(spark: SparkSession, root: str, name: str = "trips") -> DataFrame:
     """Rows loaded so far by :func:`ingest_trips_stream` (``trips`` or ``quarantine``)."""
-    from geoheat.plans.ingest import INGESTED_COLUMNS
+    from geoheat.plans.ingest import INGESTED_COLUMNS, ROWS_SCHEMA
 
-    df = spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch=*")
+    df = spark.read.schema(ROWS_SCHEMA).option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch=*")
     if name == "trips":
         return df.select(*INGESTED_COLUMNS)
     return df.select("file_id", "line_no", "trip_id", "reason")

@@ -10,6 +10,7 @@ from geoheat.operators import cells as C
 from geoheat.operators.prepare import valid_pickups
 from geoheat.plans.ingest import incremental_cell_counts, load_trip_files, merged_versions
 from geoheat.plans.requests import request_tasks
+from geoheat.plans.trip_jobs import quarantine_trip_lines
 from geoheat.sources import store
 from geoheat.sources.tables import TRIP_FILES_SCHEMA, TRIPS_SCHEMA
 from geoheat.streaming import jobs
@@ -68,6 +69,36 @@ def test_incremental_counts_merge_each_file_once(spark):
     assert sorted(tuple(r) for r in again.select("x", "y", "z", "point_count").collect()) == want
 
 
+def test_incremental_counts_take_in_files_that_arrive_later(spark):
+    root = store.new_run_dir(spark, "merge-later-test")
+    trips = _trips(spark, ROWS)
+    first = incremental_cell_counts(spark, trips, _files(spark, [1]), root)
+    assert sorted(r.point_count for r in first.collect()) == [1, 2]
+    both = incremental_cell_counts(spark, trips, _files(spark, [1, 2]), root)
+    assert sorted(r.point_count for r in both.collect()) == [1, 1, 2]
+    assert [f for _, f in merged_versions(spark, root)] == [1, 2]
+
+
+def test_clean_feed_has_an_empty_quarantine(spark):
+    root = store.new_run_dir(spark, "clean-test")
+    clean = _trips(spark, [ROWS[0], ROWS[2]])
+    assert quarantine_trip_lines(clean, f"{root}/lines").collect() == []
+    loaded, bad = load_trip_files(spark, clean, _files(spark, [1]), f"{root}/load")
+    assert loaded.count() == 2 and bad.count() == 0
+
+
+def test_stream_ingest_stores_lines_once_over_batches(spark):
+    base = store.new_run_dir(spark, "ingest-stream-test")
+    feed, root = f"{base}/feed", f"{base}/job"
+    batches = [[ROWS[3], ROWS[4]], [ROWS[0], ROWS[3]], [ROWS[0], ROWS[2], ROWS[4]]]  # the first holds invalid lines only
+    for i, rows in enumerate(batches):
+        _trips(spark, rows).coalesce(1).write.parquet(f"{feed}/chunk={i:04d}")
+        stream = jobs.trip_stream(spark, f"{feed}/chunk=*")
+        jobs.ingest_trips_stream(stream, _files(spark, [1, 2, 3]), root).awaitTermination()
+    assert sorted(r.trip_id for r in jobs.read_stream_table(spark, root).collect()) == [1, 2]
+    assert sorted(r.trip_id for r in jobs.read_stream_table(spark, root, "quarantine").collect()) == [3, 4]
+
+
 def test_stream_restart_counts_every_row_once(spark):
     base = store.new_run_dir(spark, "stream-test")
     feed, root = f"{base}/feed", f"{base}/job"

@@ -31,6 +31,7 @@ CASES = {
     "uncovered_pickups": (ZJ.uncovered_pickups_job, ZJ.UNCOVERED_PICKUPS_SQL, False),
     "hot_zones_by_month": (ZJ.hot_zones_by_month_job, ZJ.HOT_ZONES_BY_MONTH_SQL, False),
     "zone_daily_counts": (ZJ.zone_daily_counts_job, ZJ.ZONE_DAILY_COUNTS_SQL, False),
+    "zone_counts_by_hour": (ZJ.zone_counts_by_hour_job, ZJ.ZONE_COUNTS_BY_HOUR_SQL, False),
     "extract_points": (CJ.extract_points_job, CJ.EXTRACT_POINTS_SQL, False),
     "pickup_calendar": (CJ.pickup_calendar_job, CJ.PICKUP_CALENDAR_SQL, False),
     "assign_cells": (CJ.assign_cells_job, CJ.ASSIGN_CELLS_SQL, False),
