@@ -119,8 +119,8 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, k: int = 5, id_col:
     rows = usable_vectors(table, id_col, vector_col)
     total = rows.count()
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).toArrow()["vector"].to_pylist()
-    grown_on = np.array(sample, dtype=np.float64).reshape(len(sample), -1)
-    grown_on /= np.linalg.norm(grown_on, axis=1, keepdims=True) if len(sample) else 1
+    grown_on = np.array(sample, dtype=np.float64).reshape(len(sample), len(sample[0]) if sample else 1)
+    grown_on /= np.linalg.norm(grown_on, axis=1, keepdims=True)
     leaf = max(LEAF_SAMPLE, LEAF * len(sample) // max(total, 1))
     forest = [Tree(grown_on, leaf, np.random.default_rng(i)) for i in range(TREES)]
     # Single-precision vectors travel as such; cosines are taken in double precision either way.

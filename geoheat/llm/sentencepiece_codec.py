@@ -31,7 +31,7 @@ from sentencepiece import SentencePieceProcessor
 
 BLANK = "▁"
 #: Words remembered per Python worker before the cache starts anew.
-_CACHE = 800_000
+_CACHE = 500_000
 _WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 
 
@@ -60,7 +60,7 @@ class Codec:
         self.automaton.make_automaton()
         self.followers: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours while a piece covers them, the best score first, then the leftmost."""
@@ -100,20 +100,21 @@ class Codec:
             end -= len(piece)
         return ids[::-1]
 
-    def _encode_part(self, part: str) -> list[int]:
+    def _encode_part(self, part: str) -> bytes:
         if part not in self.parts:
             if len(self.parts) > _CACHE:
                 self.parts = {}
             if part[0] in self.pieces:
-                self.parts[part] = self._best_path(part)
+                ids = self._best_path(part)
             else:
-                self.parts[part] = [self.bytes.get(b, self.unknown) for b in part.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
+                ids = [self.bytes.get(b, self.unknown) for b in part.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
+            self.parts[part] = np.array(ids, dtype="<i4").tobytes()
         return self.parts[part]
 
     def _encode_word(self, word: str) -> bytes:
         cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined or word[i] not in self.pieces or word[i - 1] not in self.pieces]
         parts = (word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)]))
-        return np.array([i for part in parts for i in self._encode_part(part)], dtype="<i4").tobytes()
+        return b"".join([self._encode_part(part) for part in parts])
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; an empty one has none."""

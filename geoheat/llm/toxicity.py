@@ -212,7 +212,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
             for i, terms, counts, others in zip(*(c.to_pylist() for c in batch.columns)):
                 places, cosines = index.search(*_vector(terms, counts, others, idf), NEIGHBOURS, i if i in own else None)
                 votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
-                scores.append(float(votes @ index.labels[places] / votes.sum()) if len(places) else 0.0)
+                scores.append(min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0)
                 neighbours.append(index.ids[places])
                 names.append([vocabulary[t] for t in terms])
             yield pa.RecordBatch.from_arrays(
