@@ -195,8 +195,9 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> Da
 
         yield from batches_of(pages(), schema, size=512)
 
-    files = spark.read.parquet(f"{folder}/manifest").select("file", "shard")
-    return files.repartition("shard").select("file").mapInArrow(read, _RECORDS)
+    files = spark.read.parquet(f"{folder}/manifest").select("file")
+    # The names are tiny and the files are not: a fixed number keeps them from being merged into one task.
+    return files.repartition(max(1, files.count())).mapInArrow(read, _RECORDS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
