@@ -18,13 +18,15 @@ word by word through a cache. Characters without a piece become byte pieces.
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
-from functools import lru_cache
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property, lru_cache
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -32,7 +34,24 @@ from sentencepiece import SentencePieceProcessor
 BLANK = "▁"
 #: Words remembered per Python worker before the cache starts anew.
 _CACHE = 500_000
-_WORDS = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+#: Ways to cut a text into words, the finest first. A way serves a model if each of its pieces lies within a word.
+_WORDS = [regex.compile(w) for w in (f"{BLANK}*(?:\\p{{L}}+|[^\\p{{L}}{BLANK}]+)|{BLANK}+", f"{BLANK}*[^{BLANK}]+|{BLANK}+", "(?s).+")]
+
+
+class _Remembered(dict):
+    """Results of a function by its argument."""
+
+    def __init__(self, compute: Callable):
+        self.compute = compute
+
+    def __missing__(self, key):
+        found = self[key] = self.compute(key)
+        return found
+
+    def trim(self) -> None:
+        """Start anew when full."""
+        if len(self) > _CACHE:
+            self.clear()
 
 
 class Codec:
@@ -52,15 +71,19 @@ class Codec:
             self.texts[i] = piece.replace(BLANK, " ").encode()
         for value, i in self.bytes.items():
             self.texts[i] = bytes([value])
-        #: Pairs of characters that some piece holds side by side; a word may be cut between any others.
-        self.joined = {p[i : i + 2] for p in self.pieces for i in range(len(p) - 1)}
-        self.automaton = ahocorasick.Automaton()
+        self.characters = {p for p in self.pieces if len(p) == 1}
+        self.cut = next(way for way in _WORDS if all(map(way.fullmatch, self.pieces)))
+        self.follows = _Remembered(self._may_follow)
+        self.words = _Remembered(self._encode_word)
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        """Finds every piece and its length; decoding does without it."""
+        automaton = ahocorasick.Automaton()
         for piece in self.pieces:
-            self.automaton.add_word(piece, piece)
-        self.automaton.make_automaton()
-        self.followers: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+            automaton.add_word(piece, (piece, len(piece)))
+        automaton.make_automaton()
+        return automaton
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours while a piece covers them, the best score first, then the leftmost."""
@@ -75,62 +98,54 @@ class Codec:
                     pairs[i] = score(parts[i] + parts[i + 1], -np.inf)
         return parts
 
-    def _may_follow(self, before: str, piece: str) -> bool:
-        key = before, piece
-        if key not in self.followers:
-            if len(self.followers) > 2 * _CACHE:
-                self.followers = {}
-            self.followers[key] = self.merged(before + piece) == ([before, piece] if before else [piece])
-        return self.followers[key]
+    def _may_follow(self, pair: tuple[str, str]) -> bool:
+        return self.merged("".join(pair)) == [p for p in pair if p]
 
     def _best_path(self, part: str) -> list[int]:
         """Ids of a part whose characters all have pieces."""
-        best: list[tuple[float, str] | None] = [(0.0, "")] + [None] * len(part)
-        for last, piece in self.automaton.iter(part):
-            start = last + 1 - len(piece)
-            if (before := best[start]) is None:
-                continue
-            score, reached = before[0] + self.scores[piece], best[last + 1]
-            if (reached is None or score > reached[0]) and (not self.merges or self._may_follow(before[1], piece)):
-                best[last + 1] = score, piece
-        ids, end = [], len(part)
-        while end:
-            piece = best[end][1]
+        # The best piece that ends at each character; the last entry, reached as number -1, stands for the start.
+        best: list[str | None] = [None] * len(part) + [""]
+        if self.merges:
+            follows = self.follows
+            for last, (piece, length) in self.automaton.iter(part):
+                if best[last] is None and (before := best[last - length]) is not None and follows[before, piece]:
+                    best[last] = piece
+        else:
+            totals = [-np.inf] * len(part) + [0.0]
+            for last, (piece, length) in self.automaton.iter(part):
+                if (total := totals[last - length] + self.scores[piece]) > totals[last]:
+                    best[last], totals[last] = piece, total
+        ids, last = [], len(part) - 1
+        while last >= 0:
+            piece = best[last]
             ids.append(self.pieces[piece])
-            end -= len(piece)
+            last -= len(piece)
         return ids[::-1]
 
-    def _encode_part(self, part: str) -> bytes:
-        if part not in self.parts:
-            if len(self.parts) > _CACHE:
-                self.parts = {}
-            if part[0] in self.pieces:
-                ids = self._best_path(part)
-            else:
-                ids = [self.bytes.get(b, self.unknown) for b in part.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
-            self.parts[part] = np.array(ids, dtype="<i4").tobytes()
-        return self.parts[part]
-
     def _encode_word(self, word: str) -> bytes:
-        cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.joined or word[i] not in self.pieces or word[i - 1] not in self.pieces]
-        parts = (word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)]))
-        return b"".join([self._encode_part(part) for part in parts])
+        if self.characters.issuperset(word):
+            return array("i", self._best_path(word)).tobytes()
+        ids: list[int] = []
+        for known, run in groupby(word, self.characters.__contains__):
+            part = "".join(run)
+            if known:
+                ids += self._best_path(part)
+            else:
+                ids += [self.bytes.get(b, self.unknown) for b in part.encode("utf-8", "surrogatepass")] if self.bytes else [self.unknown]
+        return array("i", ids).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text; an empty one has none."""
         if not text:
             return np.zeros(0, dtype="<i4")
-        words = _WORDS.findall(BLANK + text.replace(" ", BLANK))
-        if len(self.words) > _CACHE:
-            self.words = {}
-        for word in words:
-            if word not in self.words:
-                self.words[word] = self._encode_word(word)
-        return np.frombuffer(b"".join([self.words[w] for w in words]), dtype="<i4")
-
-    def decode(self, ids: list[int]) -> str:
+        self.words.trim()
+        self.follows.trim()
+        words = self.cut.findall(BLANK + text.replace(" ", BLANK))
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), dtype="<i4")
+
+    def decode(self, ids: Iterable[int]) -> str:
         """The text of ids; the blank before it is taken off, and bytes that are no UTF-8 are replaced."""
-        return b"".join([self.texts[i] for i in ids]).removeprefix(b" ").decode("utf-8", "replace")
+        return b"".join(map(self.texts.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=4)
@@ -157,7 +172,8 @@ def decoded(rows: DataFrame, model_path: str, ids_col: str = "ids") -> DataFrame
 
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
-        return pa.array([None if i is None else codec(model_path).decode(i) for i in ids.to_pylist()], pa.string())
+        # Row by row: the Python numbers of a whole batch would take ten times its size.
+        return pa.array([codec(model_path).decode(i.values.to_pylist()) if i.is_valid else None for i in ids], pa.string())
 
     return rows.withColumn("text", decode(ids_col))
 
