@@ -43,7 +43,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def deal_small_input(df: DataFrame, path: str) -> DataFrame:
+def deal_small_input(df: DataFrame, paths: str | list[str]) -> DataFrame:
     """Deal the rows of a small input in a few files over all cores.
 
     A small file is read by one task, and parsing its text is the costly step.
@@ -51,9 +51,11 @@ def deal_small_input(df: DataFrame, path: str) -> DataFrame:
     splits already and pass without a shuffle.
     """
     spark = df.sparkSession
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = [fs.getContentSummary(status.getPath()) for status in fs.globStatus(p) or []]
+    found = []
+    for path in [paths] if isinstance(paths, str) else paths:
+        p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found += [fs.getContentSummary(status.getPath()) for status in fs.globStatus(p) or []]
     cores = spark.sparkContext.defaultParallelism
     small = sum(s.getLength() for s in found) <= SMALL_BYTES and sum(s.getFileCount() for s in found) < cores
     return df.repartition(cores) if small else df
