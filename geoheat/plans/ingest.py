@@ -134,12 +134,12 @@ def ingest_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_zone_file(zone_lines: DataFrame, path: str) -> DataFrame:
-    """Store every zone line with its box and a ``valid`` flag; nothing is dropped."""
+    """Store every zone line with its box and a ``valid`` flag in the new folder ``path``; nothing is dropped."""
     boxes = valid_zones(zone_lines).select("line_no", "min_lon", "min_lat", "max_lon", "max_lat")
     table = zone_lines.select("line_no", "rectangle").join(boxes, "line_no", "left").withColumn(
         "valid", F.col("min_lon").isNotNull()
     )
-    table.write.mode("overwrite").parquet(path)
+    table.write.parquet(path)
     return zone_lines.sparkSession.read.parquet(path)
 
 

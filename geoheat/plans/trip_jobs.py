@@ -62,8 +62,8 @@ FROM trip_files f LEFT JOIN per_file p USING (file_id)"""
 
 
 def quarantine_trip_lines(trips: DataFrame, table_path: str) -> DataFrame:
-    """Write the rejected lines to a quarantine table and return it as stored."""
-    Q.quarantine_lines(trips).write.mode("overwrite").partitionBy("reason").parquet(table_path)
+    """Write the rejected lines to a quarantine table in the new folder ``table_path`` and return it as stored."""
+    Q.quarantine_lines(trips).write.partitionBy("reason").parquet(table_path)
     schema = "file_id bigint, line_no int, trip_id bigint, reason string"
     return trips.sparkSession.read.schema(schema).parquet(table_path).select("file_id", "line_no", "trip_id", "reason")
 
