@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from geoheat.grid import CITY_GRID, DAY_OF_YEAR_GRID, WEEK_GRID, Grid
 from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
+from geoheat.operators.autocorrelation import morans_i
 from geoheat.operators.prepare import extract_points, pickup_calendar, valid_pickups
 from geoheat.plans import sql_rules as R
 from geoheat.sources import tables
@@ -296,12 +297,21 @@ SELECT x, y, z, score FROM scores ORDER BY score DESC NULLS LAST, x, y, z LIMIT
 )
 
 
+def monthly_counts(trips: DataFrame) -> DataFrame:
+    """Pickups per month (``period``, YYYY-MM) and occupied grid cell."""
+    pts = valid_pickups(trips.select("trip_id", "pickup_point", "pickup_time"))
+    cells = C.clip_cells(C.assign_cells(pts.withColumn("period", F.date_format("pickup_ts", "yyyy-MM"))))
+    return C.cell_counts(cells, keys=("period",))
+
+
+def clustering_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Moran's I of the pickups of each month: how strongly they cluster over the whole grid."""
+    return morans_i(monthly_counts(tables.trips(spark, tables_dir)), CITY_GRID, keys=("period",))
+
+
 def hot_cells_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 50 top cells of each pickup month, each month its own data set."""
-    t = tables.trips(spark, tables_dir).select("trip_id", "pickup_point", "pickup_time")
-    pts = valid_pickups(t).withColumn("period", F.date_format("pickup_ts", "yyyy-MM"))
-    cells = C.clip_cells(C.assign_cells(pts))
-    counts = C.cell_counts(cells, keys=("period",))
+    counts = monthly_counts(tables.trips(spark, tables_dir))
     scores = G.gi_star_scores(counts, keys=("period",))
     top = G.top_cells(scores, 50, keys=("period",))
     return top.select("period", F.col("rank").cast("int"), "x", "y", "z", "score")

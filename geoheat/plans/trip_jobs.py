@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from geoheat.operators import quality as Q
+from geoheat.operators.flows import trip_flows
 from geoheat.plans import sql_rules as R
 from geoheat.sources import store, tables
 
@@ -35,6 +36,28 @@ j AS (
 SELECT * FROM j WHERE months_late >= 1"""
 
 
+def trip_flows_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips from each map cell to each other one, with their median duration."""
+    return trip_flows(tables.trips(spark, tables_dir))
+
+
+TRIP_FLOWS_SQL = f"""
+WITH placed AS (
+  SELECT CAST(floor({R.lon_of('pickup_point')} / 0.01::DOUBLE) AS BIGINT) AS from_x,
+         CAST(floor({R.lat_of('pickup_point')} / 0.01::DOUBLE) AS BIGINT) AS from_y,
+         CAST(floor({R.lon_of('dropoff_point')} / 0.01::DOUBLE) AS BIGINT) AS to_x,
+         CAST(floor({R.lat_of('dropoff_point')} / 0.01::DOUBLE) AS BIGINT) AS to_y,
+         epoch_us({R.time_of('dropoff_time')}) - epoch_us({R.time_of('pickup_time')}) AS micros
+  FROM trips
+)
+SELECT from_x, from_y, to_x, to_y, count(*)::BIGINT AS trip_count,
+       median(CASE WHEN micros >= 0 THEN micros / 1e6 END)::DOUBLE AS median_seconds
+FROM placed
+WHERE from_x BETWEEN {R.G.min_x} AND {R.G.max_x} AND from_y BETWEEN {R.G.min_y} AND {R.G.max_y}
+  AND to_x BETWEEN {R.G.min_x} AND {R.G.max_x} AND to_y BETWEEN {R.G.min_y} AND {R.G.max_y}
+GROUP BY from_x, from_y, to_x, to_y"""
+
+
 def trip_validation_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per delivered file: lines, distinct trips and failed checks."""
     return Q.validation_report(tables.trips(spark, tables_dir), tables.trip_files(spark, tables_dir))

@@ -15,6 +15,7 @@ TRIPS_SCHEMA = (
     "dropoff_point string, payment string, fare double, tip double, total double, "
     "ingested_at timestamp_ntz"
 )
+CHECKED_TRIPS_SCHEMA = "trip_id bigint, file_id bigint, line_no int, pickup_time string, pickup_point string"
 TRIP_FILES_SCHEMA = "file_id bigint, file_name string, period string, arrived_at timestamp_ntz"
 ZONE_RECTS_SCHEMA = "line_no bigint, rectangle string"
 RUN_REQUESTS_SCHEMA = "request_id bigint, submitted_at timestamp_ntz, command_line string"
@@ -28,6 +29,7 @@ SMALL_BYTES = 256 << 20
 
 SCHEMAS = {
     "trips": TRIPS_SCHEMA,
+    "checked_trips": CHECKED_TRIPS_SCHEMA,
     "trip_files": TRIP_FILES_SCHEMA,
     "zone_rects": ZONE_RECTS_SCHEMA,
     "run_requests": RUN_REQUESTS_SCHEMA,
@@ -65,6 +67,10 @@ def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deal_small_input(read_table(spark, tables_dir, "trips"), f"{tables_dir.rstrip('/')}/trips.parquet")
 
 
+def checked_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deal_small_input(read_table(spark, tables_dir, "checked_trips"), f"{tables_dir.rstrip('/')}/checked_trips.parquet")
+
+
 def trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "trip_files")
 

@@ -12,6 +12,7 @@ import os
 import pytest
 
 from geoheat.plans import cell_jobs as CJ
+from geoheat.plans import checked_jobs as KJ
 from geoheat.plans import trip_jobs as TJ
 from geoheat.plans import zone_jobs as ZJ
 from helpers import assert_same_rows, duck_rows, spark_rows
@@ -52,6 +53,8 @@ CASES = {
     "hot_cells_legacy": (CJ.hot_cells_legacy_job, CJ.HOT_CELLS_LEGACY_SQL, True),
     "cold_cells": (CJ.cold_cells_job, CJ.COLD_CELLS_SQL, True),
     "dropoff_hot_cells": (CJ.dropoff_hot_cells_job, CJ.DROPOFF_HOT_CELLS_SQL, True),
+    "hot_cells_strict": (KJ.hot_cells_strict_job, KJ.HOT_CELLS_STRICT_SQL, False),
+    "trip_flows": (TJ.trip_flows_job, TJ.TRIP_FLOWS_SQL, False),
     "deduplicate_trips": (TJ.deduplicate_trips_job, TJ.DEDUPLICATE_TRIPS_SQL, False),
     "late_trips": (TJ.late_trips_job, TJ.LATE_TRIPS_SQL, False),
     "trip_validation_report": (TJ.trip_validation_report_job, TJ.TRIP_VALIDATION_REPORT_SQL, False),
