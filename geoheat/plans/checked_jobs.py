@@ -6,6 +6,8 @@ not is an error of its file, not a line to skip.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,9 @@ from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import staged_parse
 from geoheat.plans import sql_rules as R
-from geoheat.sources import tables
+from geoheat.plans.cell_jobs import grid_counts
+from geoheat.plans.ingest import complete_folders
+from geoheat.sources import store, tables
 
 
 def first_invalid_lines(checked: DataFrame) -> DataFrame:
@@ -101,3 +105,72 @@ ranked AS (
 )
 SELECT *, CAST(NULL AS INTEGER) AS bad_line FROM ranked WHERE rank <= 50
 UNION ALL SELECT file_id, 0, NULL, NULL, NULL, bad_line FROM failed"""
+
+
+
+def replace_checked_files(trips: DataFrame, checked: DataFrame, root: str, grid: Grid = CITY_GRID) -> DataFrame:
+    """Put checked editions in the place of delivered files in the cell counts stored at ``root``; returns the counts.
+
+    ``trips`` holds the delivered lines. An edition with an invalid line is
+    rejected whole; :func:`first_invalid_lines` lists these. Only the files that
+    are replaced are read again: their old counts are taken off and the new ones
+    added. Each update is a new version, made of the editions it applies and then
+    the counts; it is valid once the counts are complete. A rerun therefore
+    applies no edition twice, and an update that was stopped is simply repeated.
+    """
+    spark = trips.sparkSession
+    counts_schema = "x bigint, y bigint, z bigint, point_count bigint"
+
+    def version(number: int) -> str:
+        return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+
+    done = complete_folders(spark, f"{root}/counts")
+    if not done:
+        done = [version(0)]
+        grid_counts(trips, grid).write.parquet(f"{root}/counts/{done[0]}")
+    invalid = store.stage(first_invalid_lines(checked), "invalid-lines")
+    accepted = checked.select("file_id").distinct().join(invalid, "file_id", "left_anti")
+    if done[1:]:
+        applied = spark.read.schema("file_id bigint").parquet(*[f"{root}/editions/{v}" for v in done[1:]])
+        accepted = accepted.join(applied, "file_id", "left_anti")
+    stored = spark.read.schema(counts_schema).parquet(f"{root}/counts/{done[-1]}")
+    if accepted.isEmpty():
+        return stored
+    new = version(len(done))
+    accepted.write.parquet(f"{root}/editions/{new}")
+    editions = spark.read.schema("file_id bigint").parquet(f"{root}/editions/{new}")
+    added = grid_counts(checked.join(editions, "file_id", "left_semi"), grid)
+    removed = grid_counts(trips.join(editions, "file_id", "left_semi"), grid).withColumn("point_count", -F.col("point_count"))
+    changed = stored.unionByName(added).unionByName(removed).groupBy("x", "y", "z").agg(F.sum("point_count").alias("point_count"))
+    changed.where("point_count > 0").write.parquet(f"{root}/counts/{new}")
+    return spark.read.schema(counts_schema).parquet(f"{root}/counts/{new}")
+
+
+def replace_checked_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups per grid cell after every sound checked edition has replaced its delivered file."""
+    root = store.new_run_dir(spark, "checked-files")
+    return replace_checked_files(tables.trips(spark, tables_dir), tables.checked_trips(spark, tables_dir), root)
+
+
+REPLACE_CHECKED_FILES_SQL = f"""
+WITH lines AS (
+  SELECT 'delivered' AS edition, file_id, pickup_point, pickup_time FROM trips
+  UNION ALL SELECT 'checked', file_id, pickup_point, pickup_time FROM checked_trips
+),
+parsed AS (
+  SELECT edition, file_id, {R.lon_of('pickup_point')} AS lon, {R.lat_of('pickup_point')} AS lat,
+         {R.time_of('pickup_time')} AS pickup_ts
+  FROM lines
+),
+accepted AS (
+  SELECT file_id FROM parsed WHERE edition = 'checked' GROUP BY file_id
+  HAVING bool_and(lon IS NOT NULL AND lat IS NOT NULL AND pickup_ts IS NOT NULL)
+),
+binned AS (
+  SELECT CAST(floor(lon / {R.G.cell_deg}::DOUBLE) AS BIGINT) AS x,
+         CAST(floor(lat / {R.G.cell_deg}::DOUBLE) AS BIGINT) AS y, CAST(day(pickup_ts) AS BIGINT) AS z
+  FROM parsed WHERE (edition = 'checked') = (file_id IN (SELECT file_id FROM accepted)) AND pickup_ts IS NOT NULL
+)
+SELECT x, y, z, count(*)::BIGINT AS point_count FROM binned
+WHERE x BETWEEN {R.G.min_x} AND {R.G.max_x} AND y BETWEEN {R.G.min_y} AND {R.G.max_y}
+GROUP BY x, y, z"""

@@ -1,29 +1,30 @@
 """Loading jobs: typed trip table, parsed zone table, incrementally merged cell counts.
 
 All three keep their state in plain Parquet folders under a root the caller
-names, and every write is idempotent, so a job stopped at any point can simply
-be run again:
-
-* Trip rows are written per ``(kind, pickup_month, source_file)`` partition
-  with dynamic partition overwrite; a file is recorded as loaded only after
-  its rows are written. Re-running rewrites the same partitions with the same
-  rows.
-* The merged cell-count table is versioned: merging file *k* writes version
-  *k* in full from version *k − 1*, then records the file. Readers take the
-  version named by the last record, so the table stays readable during a merge.
+names. Every write goes to a new folder, which counts once it is complete, so a
+job stopped at any point can simply be run again and nothing is overwritten:
+
+* Each load writes its trip rows to ``rows/load=<id>`` and then the files it
+  took in to ``files/load=<id>``. Readers take the loads whose list of files is
+  complete.
+* The merged cell-count table is versioned: merging a file writes the next
+  version in full from the one before. Readers take the last complete version,
+  so the table stays readable during a merge.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geoheat.functions.parsing import parse_point, parse_time, period_of
+from geoheat.functions.parsing import period_of
 from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators import gistar as G
-from geoheat.operators.prepare import add_parsed, valid_zones
+from geoheat.operators.prepare import staged_parse, valid_zones
+from geoheat.plans import sql_rules as R
 from geoheat.plans.cell_jobs import pickup_cells
 from geoheat.sources import store, tables
 
@@ -38,38 +39,32 @@ ROWS_SCHEMA = (
     "trip_id bigint, file_id bigint, period string, pickup_ts timestamp_ntz, lon double, lat double, "
     "dropoff_ts timestamp_ntz, dropoff_lon double, dropoff_lat double, vendor string, passengers int, "
     "distance double, payment string, fare double, tip double, total double, ingested_at timestamp_ntz, "
-    "line_no int, reason string, kind string, pickup_month string, source_file bigint"
+    "line_no int, reason string, kind string, pickup_month string"
 )
 _COUNTS_SCHEMA = "x bigint, y bigint, z bigint, point_count bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that Spark has finished writing, in order."""
+    fs, base = _fs(spark, path)
+    if not fs.exists(base):
+        return []
+    found = [status.getPath() for status in fs.listStatus(base)]
+    return sorted(p.getName() for p in found if fs.exists(p.suffix("/_SUCCESS")))
 
 
 def parse_trips(trips: DataFrame, files: DataFrame) -> DataFrame:
     """Every trip row with parsed times and positions, its file's period and checks."""
-    df = add_parsed(
-        trips,
-        {
-            "__pt": parse_point(F.col("pickup_point")),
-            "pickup_ts": parse_time(F.col("pickup_time")),
-            "__dp": parse_point(F.col("dropoff_point")),
-            "dropoff_ts": parse_time(F.col("dropoff_time")),
-        },
-    )
-    df = df.withColumns(
-        {
-            "lon": F.col("__pt.lon"),
-            "lat": F.col("__pt.lat"),
-            "dropoff_lon": F.col("__dp.lon"),
-            "dropoff_lat": F.col("__dp.lat"),
-            "reason": F.when(F.col("pickup_ts").isNull(), "bad_time").when(F.col("__pt").isNull(), "bad_point"),
-        }
-    ).drop("__pt", "__dp")
-    return df.join(files.select("file_id", "period"), "file_id")
+
+    def whole_point(df: DataFrame) -> DataFrame:
+        lon, lat = F.col("lon"), F.col("lat")
+        return df.withColumns({"lon": F.when(lat.isNotNull(), lon), "lat": F.when(lon.isNotNull(), lat)})
+
+    ends = whole_point(staged_parse(trips, "dropoff_point", "dropoff_time"))
+    ends = ends.withColumnsRenamed({"lon": "dropoff_lon", "lat": "dropoff_lat", "pickup_ts": "dropoff_ts"})
+    parsed = whole_point(staged_parse(ends, "pickup_point", "pickup_time"))
+    reason = F.when(F.col("pickup_ts").isNull(), "bad_time").when(F.col("lon").isNull(), "bad_point")
+    return parsed.withColumn("reason", reason).join(files.select("file_id", "period"), "file_id")
 
 
 def load_trip_files(
@@ -78,52 +73,49 @@ def load_trip_files(
     """Load every delivered file not yet loaded under ``root``; return (trips, quarantine).
 
     Rows are de-duplicated on ``trip_id`` (a repeated line is an identical row
-    of the same file) and parsed once. One write stores both outcomes under
-    ``root/rows``, partitioned by ``kind`` (``trips`` or ``quarantine``), pickup
-    month and source file: valid rows are the trip table, rejected ones carry
-    their reason. A rebalance on the partition columns precedes the write, so
-    each task writes few folders, while adaptive execution splits the
-    partition of a file holding a large share of all rows over many tasks and
-    merges small ones.
+    of the same file) and parsed once. One write stores both outcomes,
+    partitioned by ``kind`` (``trips`` or ``quarantine``) and pickup month: valid
+    rows are the trip table, rejected ones carry their reason. A rebalance on
+    the partition columns precedes the write, so each task writes few folders,
+    while adaptive execution splits a month that holds a large share of all rows
+    over many tasks and merges small ones.
     """
-    log_path, rows_path = f"{root}/loaded_files", f"{root}/rows"
     pending = files.select("file_id", "period")
-    if _exists(spark, log_path):
-        pending = pending.join(spark.read.parquet(log_path), "file_id", "left_anti")
-    pending = pending.cache()
-    if pending.limit(1).count():
-        rows = trips.join(F.broadcast(pending.select("file_id")), "file_id", "left_semi").dropDuplicates(["trip_id"])
-        parsed = parse_trips(rows, pending)
-        out = parsed.withColumns(
-            {
-                "kind": F.when(F.col("reason").isNull(), "trips").otherwise("quarantine"),
-                "pickup_month": period_of("pickup_ts"),
-                "source_file": F.col("file_id"),
-            }
-        )
+    loads = complete_folders(spark, f"{root}/files")
+    if loads:
+        loaded = spark.read.schema("file_id bigint").parquet(*[f"{root}/files/{load}" for load in loads])
+        pending = pending.join(loaded, "file_id", "left_anti")
+    if not pending.isEmpty():
+        load = f"load={uuid.uuid4().hex}"
+        rows = trips.join(pending.select("file_id"), "file_id", "left_semi").dropDuplicates(["trip_id"])
+        kind = F.when(F.col("reason").isNull(), "trips").otherwise("quarantine")
+        out = parse_trips(rows, pending).withColumns({"kind": kind, "pickup_month": period_of("pickup_ts")})
         (
-            out.select(*INGESTED_COLUMNS, "line_no", "reason", "kind", "pickup_month", "source_file")
-            .hint("rebalance", "kind", "pickup_month", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("kind", "pickup_month", "source_file")
-            .parquet(rows_path)
+            out.select(*INGESTED_COLUMNS, "line_no", "reason", "kind", "pickup_month")
+            .hint("rebalance", "kind", "pickup_month")
+            .write.partitionBy("kind", "pickup_month")
+            .parquet(f"{root}/rows/{load}")
         )
-        pending.select("file_id", F.current_timestamp().alias("loaded_at")).write.mode("append").parquet(log_path)
-    pending.unpersist()
+        pending.select("file_id").write.parquet(f"{root}/files/{load}")
     return read_ingested(spark, root), read_quarantine(spark, root)
 
 
+def _loaded_rows(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    loads = complete_folders(spark, f"{root}/files")
+    if not loads:
+        return spark.createDataFrame([], ROWS_SCHEMA)
+    reader = spark.read.schema(ROWS_SCHEMA).option("basePath", f"{root}/rows")
+    return reader.parquet(*[f"{root}/rows/{load}" for load in loads]).where(F.col("kind") == kind)
+
+
 def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     """The loaded trip table, columns in their declared order and types."""
-    df = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("kind") == "trips")
-    return df.select(*INGESTED_COLUMNS).withColumn("file_id", F.col("file_id").cast("bigint"))
+    return _loaded_rows(spark, root, "trips").select(*INGESTED_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Rejected lines with their reason."""
-    df = spark.read.schema(ROWS_SCHEMA).parquet(f"{root}/rows").where(F.col("kind") == "quarantine")
-    return df.select(F.col("file_id").cast("bigint"), "line_no", "trip_id", "reason")
+    return _loaded_rows(spark, root, "quarantine").select("file_id", "line_no", "trip_id", "reason")
 
 
 def ingest_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,6 +125,17 @@ def ingest_trip_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded
 
 
+_DROPOFF_LON, _DROPOFF_LAT = R.lon_of("dropoff_point"), R.lat_of("dropoff_point")
+INGEST_TRIP_FILES_SQL = f"""
+WITH {R.PARSED_TRIPS.strip()}
+SELECT DISTINCT trip_id, file_id, period, pickup_ts, lon, lat, {R.time_of('dropoff_time')} AS dropoff_ts,
+       CASE WHEN {_DROPOFF_LAT} IS NOT NULL THEN {_DROPOFF_LON} END AS dropoff_lon,
+       CASE WHEN {_DROPOFF_LON} IS NOT NULL THEN {_DROPOFF_LAT} END AS dropoff_lat,
+       vendor, passengers, distance, payment, fare, tip, total, ingested_at
+FROM parsed JOIN trip_files USING (file_id)
+WHERE pickup_ts IS NOT NULL AND lon IS NOT NULL AND lat IS NOT NULL"""
+
+
 def ingest_zone_file(zone_lines: DataFrame, path: str) -> DataFrame:
     """Store every zone line with its box and a ``valid`` flag in the new folder ``path``; nothing is dropped."""
     boxes = valid_zones(zone_lines).select("line_no", "min_lon", "min_lat", "max_lon", "max_lat")
@@ -157,50 +160,42 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def merged_versions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
-    """Committed merges as ``(version, file_id)``, oldest first.
+def _merges(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
+    """Complete merges as ``(version, file_id, folder)``, oldest first.
 
-    Each merge writes its full result to ``counts/v<version>-f<file_id>``; the
-    folder is committed once Spark has written its ``_SUCCESS`` marker, so the
-    folder names are the record of merged files and need no separate log.
+    Each merge writes its full result to a folder named after its version and
+    file, so the folder names are the record of merged files.
     """
-    fs, base = _fs(spark, f"{root}/counts")
-    if not fs.exists(base):
-        return []
-    out = []
-    for status in fs.listStatus(base):
-        name = status.getPath().getName()
-        if name.startswith("v") and "-f" in name and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            version, file_id = name[1:].split("-f")
-            out.append((int(version), int(file_id)))
-    return sorted(out)
+    names = [re.fullmatch(r"v(\d+)-f(-?\d+)-\w+", name) for name in complete_folders(spark, f"{root}/counts")]
+    return sorted((int(m[1]), int(m[2]), f"{root}/counts/{m[0]}") for m in names if m)
+
+
+def merged_versions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
+    """The merged files as ``(version, file_id)``, oldest first."""
+    return [(version, file_id) for version, file_id, _ in _merges(spark, root)]
 
 
 def current_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest committed version of the stored cell counts, or None before any merge."""
-    versions = merged_versions(spark, root)
-    if not versions:
-        return None
-    version, file_id = versions[-1]
-    return spark.read.schema(_COUNTS_SCHEMA).parquet(f"{root}/counts/v{version:06d}-f{file_id}")
+    """The latest complete version of the stored cell counts, or None before any merge."""
+    merges = _merges(spark, root)
+    return spark.read.schema(_COUNTS_SCHEMA).parquet(merges[-1][2]) if merges else None
 
 
 def merge_file_counts(spark: SparkSession, file_counts: DataFrame, file_id: int, root: str) -> int:
     """Add one file's per-cell counts into the stored table, as a new version.
 
     Returns the version written; a file already merged is skipped (returns -1).
-    A merge stopped half-way leaves an uncommitted folder that readers ignore
-    and the next attempt overwrites.
+    A merge stopped half-way leaves an incomplete folder that readers ignore.
     """
-    versions = merged_versions(spark, root)
-    if any(f == file_id for _, f in versions):
+    merges = _merges(spark, root)
+    if any(f == file_id for _, f, _ in merges):
         return -1
-    version = versions[-1][0] + 1 if versions else 0
+    version = merges[-1][0] + 1 if merges else 0
     new = file_counts.select("x", "y", "z", "point_count")
-    if versions:
-        prev = spark.read.parquet(f"{root}/counts/v{versions[-1][0]:06d}-f{versions[-1][1]}")
-        new = prev.unionByName(new).groupBy("x", "y", "z").agg(F.sum("point_count").cast("bigint").alias("point_count"))
-    new.write.mode("overwrite").parquet(f"{root}/counts/v{version:06d}-f{file_id}")
+    if merges:
+        before = spark.read.schema(_COUNTS_SCHEMA).parquet(merges[-1][2])
+        new = before.unionByName(new).groupBy("x", "y", "z").agg(F.sum("point_count").cast("bigint").alias("point_count"))
+    new.write.parquet(f"{root}/counts/v{version:06d}-f{file_id}-{uuid.uuid4().hex[:12]}")
     return version
 
 

@@ -7,7 +7,8 @@ import pytest
 
 from geoheat.grid import Grid
 from geoheat.operators.autocorrelation import morans_i, neighbour_pair_count
-from geoheat.plans.checked_jobs import hot_cells_of_file, hot_cells_of_files
+from geoheat.plans.checked_jobs import hot_cells_of_file, hot_cells_of_files, replace_checked_files
+from geoheat.sources import store
 
 LINES = "file_id long, line_no int, pickup_point string, pickup_time string"
 
@@ -49,3 +50,20 @@ def test_morans_i_equals_the_sum_over_all_grid_cells(spark):
         assert got[period].morans_i == pytest.approx(want)
         assert got[period].point_count == dense[period].sum()
     assert got["b"].morans_i is None
+
+
+def test_each_edition_replaces_its_file_once(spark):
+    # Made-up trip lines with one valid place and time.
+    here, there, time = "(-73.985,40.755)", "(-73.975,40.755)", "2010-01-05 10:00:00"
+    schema = f"trip_id long, {LINES}"
+    trips = spark.createDataFrame([(1, 1, 1, here, time), (2, 1, 2, here, time), (3, 2, 1, here, time)], schema)
+    first = spark.createDataFrame([(1, 1, 1, there, time), (3, 2, 1, there, time), (4, 2, 2, "NaN", time)], schema)
+    later = first.unionByName(spark.createDataFrame([(5, 3, 1, there, time)], schema))
+    root = store.new_run_dir(spark, "editions-test")
+
+    def counts(checked):
+        return sorted((r.x, r.point_count) for r in replace_checked_files(trips, checked, root).collect())
+
+    assert counts(first) == [(-7399, 1), (-7398, 1)]
+    assert counts(first) == [(-7399, 1), (-7398, 1)]
+    assert counts(later) == [(-7399, 1), (-7398, 2)]

@@ -13,6 +13,7 @@ import pytest
 
 from geoheat.plans import cell_jobs as CJ
 from geoheat.plans import checked_jobs as KJ
+from geoheat.plans import ingest as IJ
 from geoheat.plans import trip_jobs as TJ
 from geoheat.plans import zone_jobs as ZJ
 from helpers import assert_same_rows, duck_rows, spark_rows
@@ -54,6 +55,8 @@ CASES = {
     "cold_cells": (CJ.cold_cells_job, CJ.COLD_CELLS_SQL, True),
     "dropoff_hot_cells": (CJ.dropoff_hot_cells_job, CJ.DROPOFF_HOT_CELLS_SQL, True),
     "hot_cells_strict": (KJ.hot_cells_strict_job, KJ.HOT_CELLS_STRICT_SQL, False),
+    "replace_checked_files": (KJ.replace_checked_files_job, KJ.REPLACE_CHECKED_FILES_SQL, False),
+    "ingest_trip_files": (IJ.ingest_trip_files_job, IJ.INGEST_TRIP_FILES_SQL, False),
     "trip_flows": (TJ.trip_flows_job, TJ.TRIP_FLOWS_SQL, False),
     "deduplicate_trips": (TJ.deduplicate_trips_job, TJ.DEDUPLICATE_TRIPS_SQL, False),
     "late_trips": (TJ.late_trips_job, TJ.LATE_TRIPS_SQL, False),
