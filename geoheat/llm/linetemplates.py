@@ -5,7 +5,8 @@ number of tokens, then by their leading tokens, where a token with a digit
 counts as a variable field. Within a leaf, a line joins the first template that
 agrees with it in enough positions; positions that differ become variable
 fields of the template. Leaves are parsed in a fixed order of lines, so the same
-table gives the same templates.
+table gives the same templates. Lines that are mostly variable fields, such as
+the rows of a number table, have no template and recur only if they are equal.
 
 Equal lines are counted before they are parsed, so a line that stands in a third
 of all documents is one entry, and leaves that too few documents share are left
@@ -53,11 +54,13 @@ def parse_lines(text: str | None) -> dict[int, tuple[int, bytes, list[int]]]:
         tokens = _FIELD.sub(b"0", line).split()
         if len(tokens) < MIN_TOKENS:
             continue
-        name = _signed(xxhash.xxh64_intdigest(b" ".join(tokens)))
+        mostly_fields = tokens.count(b"0") * 2 > len(tokens)
+        name = _signed(xxhash.xxh64_intdigest(b" ".join(line.split() if mostly_fields else tokens)))
         if name in found:
             found[name][2].append(place)
             continue
-        leaf = _signed(xxhash.xxh64_intdigest(b"%d %b" % (len(tokens), b" ".join(tokens[:DEPTH]))))
+        # A leaf of its own keeps such a line from joining any other.
+        leaf = name if mostly_fields else _signed(xxhash.xxh64_intdigest(b"%d %b" % (len(tokens), b" ".join(tokens[:DEPTH]))))
         codes = np.array([0 if t == b"0" else crc32(t) % 65535 + 1 for t in tokens], dtype="<u2")
         found[name] = leaf, codes.tobytes(), [place]
     return found

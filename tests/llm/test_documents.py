@@ -57,6 +57,12 @@ def test_recurring_templates_go_and_other_lines_stay(spark):
     assert got[25].text == "\n".join([own[25], prose(75, 9)]) and got[25].dropped_lines == 1
 
 
+def test_number_tables_stay_unless_their_lines_are_equal(spark):
+    texts = {i: f"{i} {i * 7} {i / 8}\n{i}.5 kg {i + 3} 12 {i * i}\n10 20 30" for i in range(1, 7)}
+    got = {r.doc_id: r.text for r in linetemplates.drop_recurring_lines(documents(spark, texts)).collect()}
+    assert got == {i: t if i == 1 else t.removesuffix("\n10 20 30") for i, t in texts.items()}
+
+
 def test_lines_that_differ_in_one_word_share_a_template():
     names = [np.array([1, 2, 3, n, 5, 6], dtype="<u2").tobytes() for n in (9, 10, 11)] + [np.array([1, 2, 3, 40, 41, 42], dtype="<u2").tobytes()]
     chosen, templates = linetemplates.templates_of(list(enumerate(names)))
