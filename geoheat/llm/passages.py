@@ -10,7 +10,15 @@
    positions rise, and gaps cost. A Fenwick tree over the earlier document's
    positions keeps the best chain that ends before each of them.
 4. **Alignment.** The words of both ends of a chain are compared: the chain grows
-   while words agree, and the longest common subsequence gives its likeness.
+   while words agree and past changed words near its ends, and the longest common
+   subsequence gives its likeness.
+5. **Longer contexts.** The first holder of a seed need not hold the passage around
+   it. Where recurring seeds lie outside the passages found so far, every window of
+   ``MIN_WORDS`` words and every run of such seeds is matched with its own first
+   occurrence. Whoever holds such a window holds a passage, so exact repeats are
+   found whatever else holds parts of them, with one row per window or run and
+   document. Up to ``WINDOW - 1`` words without a seed beside a found passage
+   are not looked up again.
 """
 
 from __future__ import annotations
@@ -37,6 +45,7 @@ MIN_CHAIN, MIN_WORDS = 25, 50
 SIMILARITY = 0.8
 #: Words beside a chain that alignment may add to it.
 _MARGIN = 2 * (SEED + WINDOW)
+_SPANS = "id bigint, source_id bigint, start bigint, end bigint, source_start bigint, source_end bigint"
 _WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -124,18 +133,112 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def added_ends(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Ways to go on past a changed word: words taken from ``a`` and from ``b``, and how many they have in common.
+
+    Each ends with an equal word and agrees in more than half of its words, so
+    that a long passage does not take in the unrelated text beside it.
+    """
+    found, places = [(0, 0, 0)], {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    full = (1 << len(a)) - 1
+    row = full
+    for taken, word in enumerate(b.tolist(), 1):
+        at = places.get(word, 0)
+        hit = row & at
+        row = (row + hit | row - hit) & full
+        while at:
+            own = at.bit_length()
+            at ^= 1 << own - 1
+            same = own - (row & (1 << own) - 1).bit_count()
+            if 2 * same > max(own, taken):
+                found.append((own, taken, same))
+    return found
+
+
 def align(a: np.ndarray, b: np.ndarray, span: tuple[int, int, int, int]) -> tuple[int, int, int, float]:
-    """Grow a span over equal words on both sides: words added before and after it, and the likeness."""
-    start, end, source, source_end = span
-    added = 0
+    """Grow a span on both sides: words added before and after it, its start in the source, and the likeness.
+
+    It grows over equal words, then to the longest span past changed words whose
+    likeness is still ``SIMILARITY``.
+    """
+    first, last, source, source_end = span
+    start, end = first, last
     while start > 0 and source > 0 and a[start - 1] == b[source - 1]:
-        start, source, added = start - 1, source - 1, added + 1
-    more = 0
+        start, source = start - 1, source - 1
     while end < len(a) and source_end < len(b) and a[end] == b[source_end]:
-        end, source_end, more = end + 1, source_end + 1, more + 1
+        end, source_end = end + 1, source_end + 1
     x, y = a[start:end], b[source:source_end]
     same = len(x) if np.array_equal(x, y) else common_words(x, y)
-    return added, more, source, same / max(len(x), len(y))
+    best = (0, same / max(len(x), len(y)), 0, 0, 0)
+    heads = added_ends(a[max(start - _MARGIN, 0) : start][::-1], b[max(source - _MARGIN, 0) : source][::-1])
+    tails = added_ends(a[end : end + _MARGIN], b[source_end : source_end + _MARGIN])
+    for own, theirs, more in heads:
+        for own_after, theirs_after, more_after in tails:
+            likeness = (same + more + more_after) / max(len(x) + own + own_after, len(y) + theirs + theirs_after)
+            if likeness >= SIMILARITY:
+                best = max(best, (own + own_after, likeness, own, own_after, theirs))
+    _, likeness, own, own_after, theirs = best
+    return first - start + own, end - last + own_after, source - theirs, likeness
+
+
+def stretches(found: list[tuple[int, int]], gap: int) -> Iterator[list[tuple[int, int]]]:
+    """Split the seeds ``(place, seed)`` of a text where more than ``gap`` words lie between two."""
+    found, begin = sorted(set(found)), 0
+    for i, (place, _) in enumerate(found, 1):
+        if i == len(found) or found[i][0] - place > gap:
+            yield found[begin:i]
+            begin = i
+
+
+def open_seeds(found: list[tuple[int, int]], passages: list[tuple[int, int]]) -> Iterator[int]:
+    """The seeds of stretches that could be a passage and do not lie in the ``passages`` ``(start, end)`` found."""
+    covered = joined_spans([(start, end, start, end) for start, end in passages])
+    for stretch in stretches(found, _MARGIN):
+        start, end = stretch[0][0], stretch[-1][0] + SEED
+        if end - start >= MIN_CHAIN and not any(a <= start and end <= b for a, b, *_ in covered):
+            yield from (seed for _, seed in stretch)
+
+
+def longer_contexts(found: list[tuple[int, int]]) -> Iterator[tuple[int | None, int, int]]:
+    """``(key, start, end)`` for runs of seeds, ``(None, start, end)`` for stretches that can hold ``MIN_WORDS`` shared words."""
+    for stretch in stretches(found, _MARGIN):
+        for i, (place, _) in enumerate(stretch):
+            key = 0
+            for after, seed in stretch[i:]:
+                key = hash((key, seed))
+                if after + SEED - place >= MIN_CHAIN:
+                    yield key, place, after + SEED
+                if after + SEED - place >= MIN_WORDS:
+                    break
+    # Within an exact repeat all seeds recur, and neighbouring ones are at most WINDOW words apart.
+    for stretch in stretches(found, WINDOW):
+        start, end = max(stretch[0][0] - WINDOW + 1, 0), stretch[-1][0] + SEED + WINDOW - 1
+        if end - start >= MIN_WORDS:
+            yield None, start, end
+
+
+def window_hashes(codes: np.ndarray) -> np.ndarray:
+    """A hash of every run of ``MIN_WORDS`` words."""
+    if len(codes) < MIN_WORDS:
+        return np.zeros(0, np.int64)
+    mixed = (codes.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed ^= mixed >> np.uint64(29)
+    factors = np.array([pow(0xD6E8FEB86659FD93, i, 1 << 64) for i in range(MIN_WORDS)], dtype=np.uint64)
+    return (np.lib.stride_tricks.sliding_window_view(mixed, MIN_WORDS) * factors).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def joined_spans(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Join overlapping spans ``(start, end, source start, source end)`` that lie equally far from their source."""
+    joined: list[tuple[int, int, int, int]] = []
+    for start, end, source, source_end in sorted(set(spans), key=lambda s: (s[0] - s[2], s)):
+        if joined and joined[-1][0] - joined[-1][2] == start - source and start <= joined[-1][1]:
+            if end > joined[-1][1]:
+                joined[-1] = joined[-1][0], end, joined[-1][2], source_end
+        else:
+            joined.append((start, end, source, source_end))
+    return joined
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -161,7 +264,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = stage(rows.mapInArrow(run, "id bigint, codes binary, places array<int>, seeds array<bigint>"), "passage-seeds")
     placed = texts.select("id", F.explode(F.arrays_zip("places", "seeds")).alias("s")).select("id", F.col("s.places").alias("place"), F.col("s.seeds").alias("seed"))
     first = placed.groupBy("seed").agg(F.min(F.struct("id", "place")).alias("first"), F.max("id").alias("last")).where("first.id != last")
-    matches = placed.join(first, "seed").where("id != first.id").select("id", F.col("first.id").alias("source_id"), "place", F.col("first.place").alias("source_place"))
+    recurring = stage(placed.join(first, "seed").select("id", "place", "seed", F.col("first.id").alias("source_id"), F.col("first.place").alias("source_place")), "passage-matches")
+    matches = recurring.where("id != source_id").select("id", "source_id", "place", "source_place")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64()) for n in ("id", "source_id", "start", "end", "source_start", "source_end")])
@@ -169,14 +273,63 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         yield from batches_of(spans, schema)
 
     ordered = matches.repartition("id").sortWithinPartitions("id", "source_id")
-    chained = stage(ordered.mapInArrow(chain, "id bigint, source_id bigint, start bigint, end bigint, source_start bigint, source_end bigint"), "passage-chains")
+    chained = stage(ordered.mapInArrow(chain, _SPANS), "passage-chains")
+    found = stage(_aligned(texts, chained), "passages")
+    return found.unionByName(_aligned(texts, _matched_contexts(texts, recurring, found))).distinct()
+
+
+def _matched_contexts(texts: DataFrame, recurring: DataFrame, found: DataFrame) -> DataFrame:
+    """Spans that share a longer context with its first holder, outside the passages in ``found``."""
+
+    def uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for_text = (open_seeds([r[2:] for r in rows if r[1] == 1], [r[2:] for r in rows if r[1] == 0]) for _, rows in groups(batches, 1))
+        yield from batches_of(((seed,) for seeds_of in for_text for seed in seeds_of), pa.schema([("seed", pa.int64())]))
+
+    def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(n, pa.int64()) for n in ("id", "key", "start", "end")])
+        yield from batches_of(((i, *c) for (i,), rows in groups(batches, 1) for c in longer_contexts([r[1:] for r in rows])), schema)
+
+    passages = found.select("id", F.lit(0).alias("kind"), F.col("start").alias("a"), (F.col("start") + F.col("words")).alias("b"))
+    later = recurring.where("id != source_id").select("id", F.lit(1).alias("kind"), F.col("place").cast("bigint").alias("a"), F.col("seed").alias("b"))
+    by_text = passages.unionByName(later).repartition("id").sortWithinPartitions("id")
+    wanted = stage(by_text.mapInArrow(uncovered, "seed bigint").distinct(), "passage-open-seeds")
+    held = recurring.join(wanted, "seed", "left_semi").select("id", F.col("place").cast("bigint").alias("place"), "seed")
+    listed = stage(held.repartition("id").sortWithinPartitions("id").mapInArrow(contexts, "id bigint, key bigint, start bigint, end bigint"), "passage-contexts")
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(n, pa.int64()) for n in ("id", "key", "start", "end")])
+
+        def hashed() -> Iterator[tuple]:
+            for batch in batches:
+                for i, start, codes in zip(*(c.to_pylist() for c in batch.columns)):
+                    for at, key in enumerate(window_hashes(np.frombuffer(codes, "<u4")).tolist(), start):
+                        yield i, key, at, at + MIN_WORDS
+
+        yield from batches_of(hashed(), schema)
+
+    stretches = listed.where("key IS NULL").select("id", "start", "end").join(texts.select("id", "codes"), "id")
+    stretch = F.substring("codes", (4 * F.col("start") + 1).cast("int"), (4 * (F.col("end") - F.col("start"))).cast("int"))
+    keys = listed.where("key IS NOT NULL").unionByName(stretches.select("id", "start", stretch).mapInArrow(windows, "id bigint, key bigint, start bigint, end bigint"))
+    keys = stage(keys, "passage-keys")
+    first = keys.groupBy("key").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.max("id").alias("last")).where("first.id != last")
+    matches = keys.join(first, "key").where("id != first.id").select("id", F.col("first.id").alias("source_id"), "start", "end", F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([(n, pa.int64()) for n in ("id", "source_id", "start", "end", "source_start", "source_end")])
+        yield from batches_of(((*key, *span) for key, rows in groups(batches, 2) for span in joined_spans([r[2:] for r in rows])), schema)
+
+    return stage(matches.repartition("id").sortWithinPartitions("id", "source_id").mapInArrow(join, _SPANS), "passage-context-spans")
+
+
+def _aligned(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """The passages that the spans grow to, as far as they are long and alike enough."""
 
     def words(start: str, end: str) -> F.Column:
         first_word = F.greatest(F.col(start) - _MARGIN, F.lit(0))
         return F.substring("codes", (4 * first_word + 1).cast("int"), (4 * (F.col(end) + _MARGIN - first_word)).cast("int"))
 
     codes = texts.select(F.col("id").alias("of"), "codes")
-    sourced = chained.join(codes, chained.source_id == F.col("of")).withColumn("theirs", words("source_start", "source_end")).drop("of", "codes")
+    sourced = spans.join(codes, spans.source_id == F.col("of")).withColumn("theirs", words("source_start", "source_end")).drop("of", "codes")
     sliced = sourced.join(codes, sourced.id == F.col("of")).withColumn("own", words("start", "end")).drop("of", "codes")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -187,6 +340,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 for i, source_id, start, end, source, source_end, theirs, own in zip(*(c.to_pylist() for c in batch.columns)):
                     a, b = np.frombuffer(own, "<u4"), np.frombuffer(theirs, "<u4")
                     skipped, source_skipped = max(start - _MARGIN, 0), max(source - _MARGIN, 0)
+                    if end - skipped > len(a) or source_end - source_skipped > len(b):
+                        continue  # the span belongs to another text of the same id
                     before, after, at, likeness = align(a, b, (start - skipped, end - skipped, source - source_skipped, source_end - source_skipped))
                     yield i, start - before, end - start + before + after, source_id, at + source_skipped, likeness
 

@@ -82,6 +82,24 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(cut[i] == texts[i] for i in (1, 5, 6, 7, 8))
 
 
+def test_passages_are_found_although_earlier_texts_hold_parts_of_them(spark):
+    words, others = prose(70, 82).split(), prose(72, 100).split()
+    parts = {1: words[:49], 2: words[33:], 3: words, 4: words, 11: others[:60], 12: others[40:], 13: others, 14: others[15:75]}
+    texts = {i: f"{prose(200 + i, 30)} {' '.join(part)} {prose(300 + i, 30)}" for i, part in parts.items()}
+    found = {(r.id, r.start, r.words, r.source_id) for r in passages.repeated_passages(documents(spark, texts)).collect()}
+    assert found == {(4, 30, 82, 3), (13, 30, 60, 11), (13, 70, 60, 12), (14, 30, 60, 13)}
+
+
+def test_edits_close_to_both_ends_do_not_shorten_a_passage(spark):
+    words = prose(71, 59).split()
+    edited = [*words]
+    edited[4], edited[54] = "other", "words"
+    texts = {1: f"{prose(401, 40)} {' '.join(words)} {prose(402, 40)}", 2: f"{prose(403, 20)} {' '.join(edited)} {prose(404, 40)}"}
+    (found,) = passages.repeated_passages(documents(spark, texts)).collect()
+    assert (found.id, found.start, found.words, found.source_id, found.source_start) == (2, 20, 59, 1, 40)
+    assert found.likeness == pytest.approx(57 / 59)
+
+
 def test_every_token_lies_in_one_piece(spark):
     texts = [*ODD, *((10 + i, prose(i, n)) for i, n in enumerate((1, 50, 900, 3000, 9000))), (20, "don't <|endoftext|> ½ ΣΑΣ x́")]
     rows = packing.packed_pieces(documents(spark, texts), packing.default_tokenizer()).collect()
