@@ -52,7 +52,6 @@ def failure_counts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", p
     each time, and of repeated labels the larger holds.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    # The words are split once for the filters that use them: flags are taken from a stored column.
     fails = F.concat(*[f.cast("int").cast("string") for f in reversed(text_failures(F.col("text")).values())])
     rows = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit((1 << 63) - 1)).alias("id"), F.coalesce(F.col(part_col), F.lit("")).alias("part"), text.alias("text"))
     rows = rows.select("id", "part", F.sha2("text", 256).alias("digest"), F.conv(fails, 2, 10).cast("int").alias("fails"))
@@ -81,14 +80,16 @@ def audit_orders(counts: np.ndarray, filters: str) -> Iterator[tuple]:
 
     ``counts`` is a tensor of integers: measures first, then an axis per filter.
     """
-    axes = range(1, counts.ndim)
     orders = list(permutations(range(len(filters))))
+    measure, order_axis, step_axis = range(len(filters), len(filters) + 3)
 
     def taken(choose) -> np.ndarray:
-        """Contract the tensor for every order and step; ``choose`` gives what to take along an axis."""
-        by_axis = [np.array([[choose(order.index(axis), step) for step in range(len(filters))] for order in orders]) for axis in range(len(filters))]
-        operands = [part for axis, chosen in zip(axes, by_axis) for part in (chosen, [-2, -1, axis])]
-        return np.einsum(counts, [0, *axes], *[o if isinstance(o, np.ndarray) else [s + 10 if s < 0 else s for s in o] for o in operands], [8, 9, 0])
+        """Contract the tensor for every order and step; ``choose(place, step)`` gives what to take of a filter's axis."""
+        operands: list = [counts, [measure, *range(len(filters))]]
+        for axis in range(len(filters)):
+            chosen = [[choose(order.index(axis), step) for step in range(len(filters))] for order in orders]
+            operands += [np.array(chosen), [order_axis, step_axis, axis]]
+        return np.einsum(*operands, [order_axis, step_axis, measure], optimize=True)
 
     removed = taken(lambda place, step: PASS if place < step else FAIL if place == step else ALL)
     kept = taken(lambda place, step: PASS if place <= step else ALL)[..., 0]

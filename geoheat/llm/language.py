@@ -9,8 +9,9 @@ is known, and from there to ever shorter ones. (Jauhiainen, Lindén and Jauhiain
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,18 +20,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.llm.labelled import fold
+from geoheat.llm.sorted_groups import batches_of
 from geoheat.sources.store import stage
 
 #: Documents learned from, shared evenly among the languages, and most languages learned (the most frequent ones).
 MAX_EXAMPLES, MAX_LANGUAGES = 4096, 256
 #: Lengths of n-grams, in the order of falling back. Length 0 stands for whole words.
-SIZES = (5, 4, 3, 2, 1)
-#: Example documents that hold a word or n-gram before it counts as known.
+SIZES = (4, 3, 2, 1)
+#: Example documents that hold a word before it counts as known.
 MIN_DOCUMENTS = 2
 #: What a word or n-gram that a language lacks is worth there: as much as one seen this often in its table.
 UNSEEN = 0.1
-#: Words whose scores a task remembers, and letters of the longest word remembered.
-_REMEMBERED, _LONGEST = 200_000, 40
+#: Scores that a task remembers, one per word and language.
+_REMEMBERED = 1_000_000
 _WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 
 
@@ -51,45 +53,58 @@ class LanguageModel:
     ``counts`` are rows ``size, item, language, n``.
     """
 
-    def __init__(self, counts: list[tuple[int, str, str, int]]):
-        self.languages = sorted({c[2] for c in counts})
-        number = {language: i for i, language in enumerate(self.languages)}
-        totals = np.zeros((max(SIZES) + 1, len(number)))
-        self.held: dict[int, dict[str, list[tuple[int, int]]]] = defaultdict(dict)
+    def __init__(self, counts: Iterable[tuple[int, str, str, int]]):
+        self.held: dict[int, dict[str, list[tuple[str, int]]]] = {size: {} for size in (0, *SIZES)}
+        totals: Counter = Counter()
         for size, item, language, n in counts:
-            totals[size, number[language]] += n
-            self.held[size].setdefault(item, []).append((number[language], n))
-        self.totals = np.log(np.maximum(totals, 1))
-        self.known: dict[str, np.ndarray] = {}
-
-    def _frequencies(self, size: int, held: list[tuple[int, int]]) -> np.ndarray:
-        found = np.full(len(self.languages), UNSEEN)
-        for language, n in held:
-            found[language] = n
-        return np.log(found) - self.totals[size]
+            totals[size, language] += n
+            self.held[size].setdefault(item, []).append((language, n))
+        self.languages = sorted({language for _, language in totals})
+        self.totals = {size: np.log([max(totals[size, language], 1) for language in self.languages]) for size in self.held}
+        self.frequencies: dict[str, np.ndarray] = {}
+        # Scores of words met before: their places in a table of bounded size.
+        self.places: dict[str, int] = {}
+        self.scores = np.zeros((_REMEMBERED // max(len(self.languages), 1) + 1, len(self.languages)))
+
+    def _frequency(self, size: int, item: str) -> np.ndarray | None:
+        if size and item in self.frequencies:
+            return self.frequencies[item]
+        if item not in self.held[size]:
+            return None
+        held = dict(self.held[size][item])
+        found = np.log([held.get(language, UNSEEN) for language in self.languages]) - self.totals[size]
+        if size:
+            self.frequencies[item] = found
+        return found
 
     def word_score(self, word: str) -> np.ndarray:
         """The log frequency of a word in each language, by the first table that knows it or parts of it."""
-        if word in self.known:
-            return self.known[word]
-        score = np.zeros(len(self.languages))
         for size in (0, *SIZES):
-            found = [self._frequencies(size, held) for g in grams(word, size) if (held := self.held[size].get(g))]
+            found = [f for g in grams(word, size) if (f := self._frequency(size, g)) is not None]
             if found:
-                score = np.mean(found, axis=0)
-                break
-        if len(word) <= _LONGEST:
-            if len(self.known) >= _REMEMBERED:
-                self.known.clear()
-            self.known[word] = score
-        return score
+                return sum(found) / len(found)
+        return np.zeros(len(self.languages))
+
+    def text_score(self, words: Counter) -> np.ndarray:
+        """The sum of the scores of all words."""
+        total = np.zeros(len(self.languages))
+        for some in batched(words.items(), len(self.scores)):
+            new = [word for word, _ in some if word not in self.places]
+            if len(self.places) + len(new) > len(self.scores):
+                self.places.clear()
+                new = [word for word, _ in some]
+            for word in new:
+                self.places[word] = len(self.places)
+                self.scores[self.places[word]] = self.word_score(word)
+            total += np.array([n for _, n in some]) @ self.scores[[self.places[word] for word, _ in some]]
+        return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share among all; ``und`` and 0 for a text without letters."""
         words = words_of(text)
         if not words or not self.languages:
             return "und", 0.0
-        total = np.fromiter(words.values(), float, len(words)) @ np.array([self.word_score(w) for w in words])
+        total = self.text_score(words)
         likelihood = np.exp(total - total.max())
         best = int(likelihood.argmax())
         return self.languages[best], float(likelihood[best] / likelihood.sum())
@@ -109,28 +124,34 @@ def example_documents(labelled: DataFrame, id_col: str, lang_col: str, text_col:
 
 
 def learned_counts(examples: DataFrame) -> DataFrame:
-    """``size, item, language, n`` of the words and n-grams that several example texts hold."""
+    """``size, item, language, n`` of the words that several example texts hold, and of all n-grams seen twice."""
+    schema = pa.schema([("size", pa.int32()), ("item", pa.string()), ("language", pa.string()), ("n", pa.int64()), ("documents", pa.int64())])
+    names = "size int, item string, language string, n bigint, documents bigint"
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, holders = Counter(), Counter()
             for language, text in zip(*(c.to_pylist() for c in batch.columns)):
-                here = Counter()
-                for word, n in words_of(text).items():
-                    for size in (0, *SIZES):
-                        for gram in grams(word, size):
-                            here[size, gram, language] += n
+                here = {(word, language): n for word, n in words_of(text).items()}
                 counts.update(here)
                 holders.update(here.keys())
-            sizes, items, languages = zip(*counts) if counts else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(sizes, pa.int32()), pa.array(items, pa.string()), pa.array(languages, pa.string()), pa.array(counts.values(), pa.int64()), pa.array([holders[k] for k in counts], pa.int64())],
-                ["size", "item", "language", "n", "documents"],
-            )
+            yield from batches_of(((0, *key, n, holders[key]) for key, n in counts.items()), schema)
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = Counter()
+            for word, language, n in zip(*(c.to_pylist() for c in batch.columns)):
+                for size in SIZES:
+                    for gram in grams(word, size):
+                        counts[size, gram, language] += n
+            yield from batches_of(((*key, n, n) for key, n in counts.items()), schema)
+
+    def summed(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("size", "item", "language").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
 
-    counted = examples.mapInArrow(run, "size int, item string, language string, n bigint, documents bigint")
-    counted = counted.groupBy("size", "item", "language").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
-    return counted.where(F.col("documents") >= MIN_DOCUMENTS).drop("documents")
+    words = stage(summed(examples.mapInArrow(count_words, names)), "language-words")
+    parts = summed(words.select("item", "language", "n").mapInArrow(count_grams, names))
+    return words.unionByName(parts).where(F.col("documents") >= MIN_DOCUMENTS).drop("documents")
 
 
 def predicted_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -145,7 +166,7 @@ def predicted_languages(docs: DataFrame, labelled: DataFrame, id_col: str = "doc
     """
     examples = stage(example_documents(labelled, id_col, lang_col, text_col), "language-examples")
     learned = learned_counts(examples).toArrow()
-    model = LanguageModel(list(zip(*(learned[c].to_pylist() for c in ("size", "item", "language", "n")))))
+    model = LanguageModel(zip(*(learned[c].to_pylist() for c in ("size", "item", "language", "n"))))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
