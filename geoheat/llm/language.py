@@ -85,18 +85,24 @@ class LanguageModel:
                 return sum(found) / len(found)
         return np.zeros(len(self.languages))
 
+    def _remember(self, new: list[str], wanted: tuple[str, ...]) -> None:
+        """Give ``new`` words a place; in a full table, the ``wanted`` words begin a new one."""
+        if len(self.places) + len(new) > len(self.scores):
+            self.places.clear()
+            new = [*wanted]
+        for word in new:
+            self.scores[len(self.places)] = self.word_score(word)
+            self.places[word] = len(self.places)
+
     def text_score(self, words: Counter) -> np.ndarray:
         """The sum of the scores of all words."""
         total = np.zeros(len(self.languages))
-        for some in batched(words.items(), len(self.scores)):
-            new = [word for word, _ in some if word not in self.places]
-            if len(self.places) + len(new) > len(self.scores):
-                self.places.clear()
-                new = [word for word, _ in some]
-            for word in new:
-                self.places[word] = len(self.places)
-                self.scores[self.places[word]] = self.word_score(word)
-            total += np.array([n for _, n in some]) @ self.scores[[self.places[word] for word, _ in some]]
+        for some in batched(words, len(self.scores)):
+            places = [*map(self.places.get, some)]
+            if None in places:
+                self._remember([word for word, place in zip(some, places) if place is None], some)
+                places = [*map(self.places.get, some)]
+            total += np.fromiter(map(words.get, some), float, len(some)) @ self.scores.take(places, axis=0)
         return total
 
     def predict(self, text: str | None) -> tuple[str, float]:
