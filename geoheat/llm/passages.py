@@ -14,7 +14,7 @@
    subsequence gives its likeness.
 5. **Longer contexts.** The first holder of a seed need not hold the passage around
    it. Where recurring seeds lie outside the passages found so far, every window of
-   ``MIN_WORDS`` words and every run of such seeds is matched with its own first
+   ``MIN_WORDS`` words and two runs from each such seed are matched with their own first
    occurrence. Whoever holds such a window holds a passage, so exact repeats are
    found whatever else holds parts of them, with one row per window or run and
    document. Up to ``WINDOW - 1`` words without a seed beside a found passage
@@ -202,14 +202,18 @@ def open_seeds(found: list[tuple[int, int]], passages: list[tuple[int, int]]) ->
 
 
 def longer_contexts(found: list[tuple[int, int]]) -> Iterator[tuple[int | None, int, int]]:
-    """``(key, start, end)`` for runs of seeds, ``(None, start, end)`` for stretches that can hold ``MIN_WORDS`` shared words."""
+    """``(key, start, end)`` for runs of seeds, ``(None, start, end)`` for stretches that can hold ``MIN_WORDS`` shared words.
+
+    From every seed, the shortest runs of ``MIN_CHAIN`` and of ``MIN_WORDS`` words count.
+    """
     for stretch in stretches(found, _MARGIN):
         for i, (place, _) in enumerate(stretch):
-            key = 0
+            key, long_enough = 0, MIN_CHAIN
             for after, seed in stretch[i:]:
                 key = hash((key, seed))
-                if after + SEED - place >= MIN_CHAIN:
+                if after + SEED - place >= long_enough:
                     yield key, place, after + SEED
+                    long_enough = MIN_WORDS
                 if after + SEED - place >= MIN_WORDS:
                     break
     # Within an exact repeat all seeds recur, and neighbouring ones are at most WINDOW words apart.
@@ -309,8 +313,8 @@ def _matched_contexts(texts: DataFrame, recurring: DataFrame, found: DataFrame)
 
     stretches = listed.where("key IS NULL").select("id", "start", "end").join(texts.select("id", "codes"), "id")
     stretch = F.substring("codes", (4 * F.col("start") + 1).cast("int"), (4 * (F.col("end") - F.col("start"))).cast("int"))
-    keys = listed.where("key IS NOT NULL").unionByName(stretches.select("id", "start", stretch).mapInArrow(windows, "id bigint, key bigint, start bigint, end bigint"))
-    keys = stage(keys, "passage-keys")
+    hashed = stage(stretches.select("id", "start", stretch).mapInArrow(windows, "id bigint, key bigint, start bigint, end bigint"), "passage-windows")
+    keys = listed.where("key IS NOT NULL").unionByName(hashed)
     first = keys.groupBy("key").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.max("id").alias("last")).where("first.id != last")
     matches = keys.join(first, "key").where("id != first.id").select("id", F.col("first.id").alias("source_id"), "start", "end", F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
 
