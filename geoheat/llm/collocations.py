@@ -39,7 +39,7 @@ SIEVE_BITS = 26
 #: A phrase is dropped if a longer one accounts for this share of its occurrences (in percent).
 ABSORBED = 80
 #: Bytes of text worked on at once.
-_CHUNK = 2 << 20
+_CHUNK = 1 << 20
 _END_OF_PIECE = re.compile(rb"[.,;:!?\n-\r]")
 _FACTOR, _MIX = 0x9E3779B97F4A7C15, np.uint64(0xD6E8FEB86659FD93)
 
@@ -179,13 +179,14 @@ def stretches(texts: Iterable[bytes]) -> Iterator[bytes]:
     yield b"\n".join(held)
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words]]:
-    for batch in batches:
-        by_language = defaultdict(list)
-        for language, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist()):
-            by_language[language].append(text)
-        for language, texts in by_language.items():
-            yield from ((language, Words(data, language)) for data in stretches(texts))
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
+    """The words of ``lang, text`` rows, a stretch of one language at a time."""
+    rows_of = defaultdict(list)
+    for row, language in enumerate(batch.column(0).to_pylist()):
+        rows_of[language].append(row)
+    texts = batch.column(1).cast(pa.binary())
+    for language, rows in rows_of.items():
+        yield from ((language, Words(data, language)) for data in stretches(texts[row].as_py() for row in rows))
 
 
 class Sieve:
@@ -227,7 +228,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
     """``lang, phrase, code, n`` for every word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, words in _words(batches):
+        for language, words in chain.from_iterable(map(_words, batches)):
             codes, first, n = np.unique(words.codes, return_index=True, return_counts=True)
             texts = [words.text[s:e] for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
             yield _batch(lang=pa.repeat(language, len(n)), phrase=_texts(texts), code=pa.array(codes.view(np.int64)), n=pa.array(n))
@@ -240,9 +241,12 @@ def pair_counts(rows: DataFrame, known: Sieve) -> DataFrame:
     """``code, n`` for every pair of frequent words that follow each other within a piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words in _words(batches):
-            first = np.flatnonzero(_frequent_pairs(words, known))
-            codes, n = np.unique(longer(words.codes[first], words.codes[first + 1]), return_counts=True)
+        for batch in batches:
+            found = [np.zeros(0, np.uint64)]
+            for _, words in _words(batch):
+                first = np.flatnonzero(_frequent_pairs(words, known))
+                found.append(longer(words.codes[first], words.codes[first + 1]))
+            codes, n = np.unique(np.concatenate(found), return_counts=True)
             yield _batch(code=pa.array(codes.view(np.int64)), n=pa.array(n))
 
     return rows.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
@@ -252,7 +256,7 @@ def window_counts(rows: DataFrame, known: Sieve, pairs: Sieve) -> DataFrame:
     """``lang, phrase, n``: at every word the longest run of up to ``LONGEST`` words whose pairs are frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, words in _words(batches):
+        for language, words in chain.from_iterable(map(_words, batches)):
             goes_on = _frequent_pairs(words, known)
             first = np.flatnonzero(goes_on)
             goes_on[first] = pairs.passes(longer(words.codes[first], words.codes[first + 1]))
