@@ -24,6 +24,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -245,6 +246,26 @@ def joined_spans(spans: list[tuple[int, int, int, int]]) -> list[tuple[int, int,
     return joined
 
 
+def needed_spans(found: list[tuple[int, bool, int, int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Join the spans ``(source id, exact, start, end, source start, source end)`` of a text, without those that add nothing.
+
+    Every word of an exact span is known to repeat, so a span of another source
+    that lies within one needs no comparison.
+    """
+    by_source: dict[tuple[bool, int], list[tuple[int, int, int, int]]] = {}
+    for source_id, exact, *span in found:
+        by_source.setdefault((exact, source_id), []).append(tuple(span))
+    joined = [(not exact, span[0], -span[1], source_id, span) for (exact, source_id), spans in by_source.items() for span in joined_spans(spans)]
+    covered: list[tuple[int, int]] = []
+    for inexact, start, end, source_id, span in sorted(joined):
+        within = bisect_right(covered, (start, 1 << 62)) - 1
+        if within >= 0 and -end <= covered[within][1]:
+            continue
+        yield source_id, *span
+        if not inexact:
+            covered.append((start, -end))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of ``MIN_WORDS`` or more words that an earlier document (smaller id) holds too.
 
@@ -314,15 +335,15 @@ def _matched_contexts(texts: DataFrame, recurring: DataFrame, found: DataFrame)
     stretches = listed.where("key IS NULL").select("id", "start", "end").join(texts.select("id", "codes"), "id")
     stretch = F.substring("codes", (4 * F.col("start") + 1).cast("int"), (4 * (F.col("end") - F.col("start"))).cast("int"))
     hashed = stage(stretches.select("id", "start", stretch).mapInArrow(windows, "id bigint, key bigint, start bigint, end bigint"), "passage-windows")
-    keys = listed.where("key IS NOT NULL").unionByName(hashed)
+    keys = listed.where("key IS NOT NULL").withColumn("exact", F.lit(False)).unionByName(hashed.withColumn("exact", F.lit(True)))
     first = keys.groupBy("key").agg(F.min(F.struct("id", "start", "end")).alias("first"), F.max("id").alias("last")).where("first.id != last")
-    matches = keys.join(first, "key").where("id != first.id").select("id", F.col("first.id").alias("source_id"), "start", "end", F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
+    matches = keys.join(first, "key").where("id != first.id").select("id", F.col("first.id").alias("source_id"), "exact", "start", "end", F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([(n, pa.int64()) for n in ("id", "source_id", "start", "end", "source_start", "source_end")])
-        yield from batches_of(((*key, *span) for key, rows in groups(batches, 2) for span in joined_spans([r[2:] for r in rows])), schema)
+        yield from batches_of(((*key, *span) for key, rows in groups(batches, 1) for span in needed_spans([r[1:] for r in rows])), schema)
 
-    return stage(matches.repartition("id").sortWithinPartitions("id", "source_id").mapInArrow(join, _SPANS), "passage-context-spans")
+    return stage(matches.repartition("id").sortWithinPartitions("id").mapInArrow(join, _SPANS), "passage-context-spans")
 
 
 def _aligned(texts: DataFrame, spans: DataFrame) -> DataFrame:
