@@ -141,6 +141,15 @@ def added_ends(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
     that a long passage does not take in the unrelated text beside it.
     """
     found, places = [(0, 0, 0)], {}
+    # An end cannot reach further than the words that occur on the other side at all allow.
+    there, hits, reach = set(a.tolist()), 0, 0
+    for taken, word in enumerate(b.tolist(), 1):
+        hits += word in there
+        if 2 * hits > taken:
+            reach = taken
+    if not reach:
+        return found
+    a, b = a[: 2 * hits], b[:reach]
     for i, word in enumerate(a.tolist()):
         places[word] = places.get(word, 0) | 1 << i
     full = (1 << len(a)) - 1
