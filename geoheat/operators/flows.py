@@ -10,7 +10,7 @@ from geoheat.operators.cells import cell_index, clip_cells
 from geoheat.operators.prepare import staged_parse, valid_points
 
 
-def _add_map_cell(trips: DataFrame, point_col: str, prefix: str, grid: Grid) -> DataFrame:
+def add_map_cell(trips: DataFrame, point_col: str, prefix: str, grid: Grid) -> DataFrame:
     """Trips whose point lies on the grid's map area, with the cell as ``<prefix>_x, <prefix>_y``."""
     points = valid_points(trips, point_col).withColumns({a: cell_index(F.col(c), grid.cell_deg) for a, c in (("x", "lon"), ("y", "lat"))})
     return clip_cells(points, grid, with_z=False).withColumnsRenamed({"x": f"{prefix}_x", "y": f"{prefix}_y"}).drop("lon", "lat", point_col)
@@ -25,7 +25,7 @@ def trip_flows(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     distinct duration, so a busy pair of cells stays small.
     """
     trips = trips.select("pickup_point", "dropoff_point", "pickup_time", "dropoff_time")
-    placed = _add_map_cell(_add_map_cell(trips, "pickup_point", "from", grid), "dropoff_point", "to", grid)
+    placed = add_map_cell(add_map_cell(trips, "pickup_point", "from", grid), "dropoff_point", "to", grid)
     started = staged_parse(placed, time_col="pickup_time").withColumnRenamed("pickup_ts", "started")
     timed = staged_parse(started, time_col="dropoff_time").withColumnRenamed("pickup_ts", "ended")
     # Wall-clock times: the difference knows no time zone.

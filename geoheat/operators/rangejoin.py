@@ -53,8 +53,9 @@ def zone_boxes(zone_lines: DataFrame, rect_col: str = "rectangle", strict: bool
 
 
 def _level(spec: TileSpec) -> Column:
-    extent = F.greatest(F.col("max_lon") - F.col("min_lon"), F.col("max_lat") - F.col("min_lat"))
-    raw = F.ceil(F.log2(extent / F.lit(spec.base * (spec.max_span - 1))))
+    # Corners are halved first: the extent of a box between opposite ends of the number range is no double.
+    half = F.greatest(F.col("max_lon") / 2 - F.col("min_lon") / 2, F.col("max_lat") / 2 - F.col("min_lat") / 2)
+    raw = F.ceil(F.log2(half) + 1 - F.log2(F.lit(spec.base * (spec.max_span - 1))))
     return F.greatest(F.coalesce(raw, F.lit(0)), F.lit(0)).cast("int")
 
 
@@ -157,9 +158,11 @@ def points_outside_zones(points: DataFrame, zones: DataFrame, spec: TileSpec = T
     return out
 
 
-def zone_overlaps(zones: DataFrame, spec: TileSpec = TileSpec(), key: str = "rectangle") -> DataFrame:
+def zone_overlaps(zones: DataFrame, spec: TileSpec = TileSpec(), key: str = "rectangle", within: str | None = None) -> DataFrame:
     """Pairs of distinct zones (``key_a < key_b``) whose closed boxes intersect.
 
+    With ``within``, only zones that agree in that column are paired.
+
     Each zone is expanded at its own level and, for the join, at every coarser
     level in use. A pair is looked for only at the coarser of its two levels,
     between the zone *native* there and a zone of that level or finer, so
@@ -168,10 +171,10 @@ def zone_overlaps(zones: DataFrame, spec: TileSpec = TileSpec(), key: str = "rec
     the lower-left corner of the intersection (the reference-point rule), so
     it appears once.
     """
-    z = zones.select(key, *BOX).withColumn("level", _level(spec))
+    z = zones.select(key, *BOX, *([within] if within else [])).withColumn("level", _level(spec))
     levels = sorted(int(r[0]) for r in z.select("level").distinct().collect())
     if not levels:
-        return zones.sparkSession.createDataFrame([], f"{key}_a string, {key}_b string")
+        return zones.select(F.col(key).alias(f"{key}_a"), F.col(key).alias(f"{key}_b")).limit(0)
     native = _zone_tiles(z.withColumn("at", F.col("level")), spec, "at")
     lv = F.array(*[F.lit(v) for v in levels])
     expanded = _zone_tiles(
@@ -197,5 +200,7 @@ def zone_overlaps(zones: DataFrame, spec: TileSpec = TileSpec(), key: str = "rec
         & (ref_x == F.col("b.tx"))
         & (ref_y == F.col("b.ty"))
     )
+    if within:
+        cond = cond & (F.col(f"a.{within}") == F.col(f"b.{within}"))
     ka, kb = F.col(f"a.{key}"), F.col(f"b.{key}")
     return a.join(b, cond).select(F.least(ka, kb).alias(f"{key}_a"), F.greatest(ka, kb).alias(f"{key}_b"))

@@ -7,6 +7,7 @@ not is an error of its file, not a line to skip.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,9 @@ from geoheat.plans.ingest import complete_folders
 from geoheat.sources import store, tables
 
 
+_REJECTED = "file_id bigint, bad_line int"
+
+
 def first_invalid_lines(checked: DataFrame) -> DataFrame:
     """``file_id, bad_line``: the first line with an invalid point or time of every file that has one."""
     parsed = staged_parse(checked.select("file_id", "line_no", "pickup_point", "pickup_time"), "pickup_point", "pickup_time")
@@ -107,45 +111,59 @@ SELECT *, CAST(NULL AS INTEGER) AS bad_line FROM ranked WHERE rank <= 50
 UNION ALL SELECT file_id, 0, NULL, NULL, NULL, bad_line FROM failed"""
 
 
-
 def replace_checked_files(trips: DataFrame, checked: DataFrame, root: str, grid: Grid = CITY_GRID) -> DataFrame:
-    """Put checked editions in the place of delivered files in the cell counts stored at ``root``; returns the counts.
-
-    ``trips`` holds the delivered lines. An edition with an invalid line is
-    rejected whole; :func:`first_invalid_lines` lists these. Only the files that
-    are replaced are read again: their old counts are taken off and the new ones
-    added. Each update is a new version, made of the editions it applies and then
-    the counts; it is valid once the counts are complete. A rerun therefore
-    applies no edition twice, and an update that was stopped is simply repeated.
+    """Bring the cell counts stored at ``root`` up to date with delivered files and their checked editions; returns them.
+
+    ``trips`` holds the delivered lines, ``checked`` the editions that replace
+    them; either may have grown since the last call. An edition with an invalid line
+    is rejected whole and its delivered file stands; :func:`rejected_editions` lists
+    these. Each update is a new version: first the files it adds or replaces, then
+    the counts, which make it valid. So a file is counted once, whenever it and its
+    edition arrive, and an update that was stopped is simply repeated. Only lines of
+    files that change are read again.
     """
     spark = trips.sparkSession
-    counts_schema = "x bigint, y bigint, z bigint, point_count bigint"
-
-    def version(number: int) -> str:
-        return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
-
+    counts_schema, files_schema = "x bigint, y bigint, z bigint, point_count bigint", "file_id bigint, checked boolean"
     done = complete_folders(spark, f"{root}/counts")
-    if not done:
-        done = [version(0)]
-        grid_counts(trips, grid).write.parquet(f"{root}/counts/{done[0]}")
-    invalid = store.stage(first_invalid_lines(checked), "invalid-lines")
-    accepted = checked.select("file_id").distinct().join(invalid, "file_id", "left_anti")
-    if done[1:]:
-        applied = spark.read.schema("file_id bigint").parquet(*[f"{root}/editions/{v}" for v in done[1:]])
-        accepted = accepted.join(applied, "file_id", "left_anti")
-    stored = spark.read.schema(counts_schema).parquet(f"{root}/counts/{done[-1]}")
-    if accepted.isEmpty():
-        return stored
-    new = version(len(done))
-    accepted.write.parquet(f"{root}/editions/{new}")
-    editions = spark.read.schema("file_id bigint").parquet(f"{root}/editions/{new}")
-    added = grid_counts(checked.join(editions, "file_id", "left_semi"), grid)
-    removed = grid_counts(trips.join(editions, "file_id", "left_semi"), grid).withColumn("point_count", -F.col("point_count"))
-    changed = stored.unionByName(added).unionByName(removed).groupBy("x", "y", "z").agg(F.sum("point_count").alias("point_count"))
+
+    rejected = f"{root}/rejected/{_version(len(complete_folders(spark, f'{root}/rejected')))}"
+    first_invalid_lines(checked).write.parquet(rejected)
+    invalid = spark.read.schema(_REJECTED).parquet(rejected)
+    counted = spark.createDataFrame([], files_schema)
+    if done:
+        counted = spark.read.schema(files_schema).parquet(*[f"{root}/files/{v}" for v in done])
+    editions = checked.select("file_id").distinct().join(invalid, "file_id", "left_anti")
+    editions = editions.join(counted.where("checked"), "file_id", "left_anti")
+    delivered = trips.select("file_id").distinct().join(counted, "file_id", "left_anti").join(editions, "file_id", "left_anti")
+
+    new = _version(len(done))
+    changes = editions.withColumn("checked", F.lit(True)).unionByName(delivered.withColumn("checked", F.lit(False)))
+    changes.write.parquet(f"{root}/files/{new}")
+    changes = spark.read.schema(files_schema).parquet(f"{root}/files/{new}")
+    if changes.isEmpty() and done:
+        return spark.read.schema(counts_schema).parquet(f"{root}/counts/{done[-1]}")
+    replaced = changes.where("checked").join(counted.where("NOT checked"), "file_id", "left_semi")
+    parts = [
+        grid_counts(checked.join(changes.where("checked"), "file_id", "left_semi"), grid),
+        grid_counts(trips.join(changes.where("NOT checked"), "file_id", "left_semi"), grid),
+    ]
+    if done:
+        parts.append(grid_counts(trips.join(replaced, "file_id", "left_semi"), grid).withColumn("point_count", -F.col("point_count")))
+        parts.append(spark.read.schema(counts_schema).parquet(f"{root}/counts/{done[-1]}"))
+    changed = reduce(DataFrame.unionByName, parts).groupBy("x", "y", "z").agg(F.sum("point_count").alias("point_count"))
     changed.where("point_count > 0").write.parquet(f"{root}/counts/{new}")
     return spark.read.schema(counts_schema).parquet(f"{root}/counts/{new}")
 
 
+def _version(number: int) -> str:
+    return f"v{number:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def rejected_editions(spark: SparkSession, root: str) -> DataFrame:
+    """``file_id, bad_line``: the editions that the last update at ``root`` rejected, with their first invalid line."""
+    return spark.read.schema(_REJECTED).parquet(f"{root}/rejected/{complete_folders(spark, f'{root}/rejected')[-1]}")
+
+
 def replace_checked_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pickups per grid cell after every sound checked edition has replaced its delivered file."""
     root = store.new_run_dir(spark, "checked-files")

@@ -18,6 +18,7 @@ TRIPS_SCHEMA = (
 CHECKED_TRIPS_SCHEMA = "trip_id bigint, file_id bigint, line_no int, pickup_time string, pickup_point string"
 TRIP_FILES_SCHEMA = "file_id bigint, file_name string, period string, arrived_at timestamp_ntz"
 ZONE_RECTS_SCHEMA = "line_no bigint, rectangle string"
+ZONE_PLANS_SCHEMA = "zone_id bigint, plan_id bigint, rectangle string"
 RUN_REQUESTS_SCHEMA = "request_id bigint, submitted_at timestamp_ntz, command_line string"
 GRIDS_SCHEMA = (
     "grid_name string, cell_deg double, min_x bigint, max_x bigint, min_y bigint, "
@@ -32,6 +33,7 @@ SCHEMAS = {
     "checked_trips": CHECKED_TRIPS_SCHEMA,
     "trip_files": TRIP_FILES_SCHEMA,
     "zone_rects": ZONE_RECTS_SCHEMA,
+    "zone_plans": ZONE_PLANS_SCHEMA,
     "run_requests": RUN_REQUESTS_SCHEMA,
     "grids": GRIDS_SCHEMA,
 }
@@ -79,6 +81,10 @@ def zone_rects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "zone_rects")
 
 
+def zone_plans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "zone_plans")
+
+
 def run_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "run_requests")
 

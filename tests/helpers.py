@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("trips", "checked_trips", "trip_files", "zone_rects", "run_requests", "grids")
+TABLES = ("trips", "checked_trips", "trip_files", "zone_rects", "zone_plans", "run_requests", "grids")
 
 
 def data_dir(sf: str) -> str:

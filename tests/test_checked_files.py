@@ -7,7 +7,7 @@ import pytest
 
 from geoheat.grid import Grid
 from geoheat.operators.autocorrelation import morans_i, neighbour_pair_count
-from geoheat.plans.checked_jobs import hot_cells_of_file, hot_cells_of_files, replace_checked_files
+from geoheat.plans.checked_jobs import hot_cells_of_file, hot_cells_of_files, rejected_editions, replace_checked_files
 from geoheat.sources import store
 
 LINES = "file_id long, line_no int, pickup_point string, pickup_time string"
@@ -67,3 +67,27 @@ def test_each_edition_replaces_its_file_once(spark):
     assert counts(first) == [(-7399, 1), (-7398, 1)]
     assert counts(first) == [(-7399, 1), (-7398, 1)]
     assert counts(later) == [(-7399, 1), (-7398, 2)]
+    assert [tuple(r) for r in rejected_editions(spark, root).collect()] == [(2, 2)]
+
+
+def test_files_that_arrive_later_count_once(spark):
+    # Made-up trip lines with one valid place and time.
+    here, there, time = "(-73.985,40.755)", "(-73.975,40.755)", "2010-01-05 10:00:00"
+    schema = f"trip_id long, {LINES}"
+    delivered = [(1, 1, 1, here, time), (2, 1, 2, here, time), (3, 2, 1, here, time), (4, 3, 1, here, time), (5, 3, 2, here, time)]
+    checked = [(1, 1, 1, there, time), (4, 3, 1, there, time), (5, 3, 2, there, time)]
+
+    def counts(root, trips, editions):
+        found = replace_checked_files(spark.createDataFrame(trips, schema), spark.createDataFrame(editions, schema), root)
+        return sorted((r.x, r.point_count) for r in found.collect())
+
+    fresh = counts(store.new_run_dir(spark, "editions-test"), delivered, checked)
+    assert fresh == [(-7399, 1), (-7398, 3)]
+    # File 2 arrives later without an edition, file 3 with one, and in the second folder the edition comes last.
+    together, apart = (store.new_run_dir(spark, "editions-test") for _ in range(2))
+    assert counts(together, delivered[:2], checked[:1]) == [(-7398, 1)]
+    assert counts(together, delivered, checked) == fresh
+    assert counts(apart, delivered[:2], checked[:1]) == [(-7398, 1)]
+    assert counts(apart, delivered, checked[:1]) == [(-7399, 3), (-7398, 1)]
+    assert counts(apart, delivered, checked) == fresh
+    assert counts(apart, delivered, checked) == fresh

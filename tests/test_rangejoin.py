@@ -24,6 +24,7 @@ ZONES = [
     "-73.99,40.75,-73.98,40.76",      # repeated text
     "-74.5,40.5,-73.7,40.9",          # covers the whole city
     "-180,-90,180,90",                # the whole world
+    "-1.7e308,0,1.7e308,1",           # wider than the largest number
     "-73.985,40.755,-73.985,40.755",  # a single point
     "-73.97,40.70,-73.90,40.70",      # a zero-height line
     "-73.95,40.71,-73.94,40.72,9,9",  # extra fields ignored
@@ -70,7 +71,7 @@ def test_small_tiles_and_no_broadcast_give_the_same_pairs(spark):
 
 
 def test_points_outside_zones(spark):
-    zones = _zones(spark, ZONES[:3] + ZONES[5:]).select("line_no", "min_lon", "min_lat", "max_lon", "max_lat")
+    zones = _zones(spark, ZONES[:3] + ZONES[6:]).select("line_no", "min_lon", "min_lat", "max_lon", "max_lat")
     points = spark.createDataFrame(POINTS, "trip_id bigint, lon double, lat double")
     got = sorted(r.trip_id for r in points_outside_zones(points, zones).collect())
     assert got == [5, 8]
@@ -97,3 +98,10 @@ def test_invalid_rectangles_are_dropped(spark):
     assert [tuple(r) for r in zones.select("line_no", *("min_lon", "min_lat", "max_lon", "max_lat")).collect()] == [
         (5, 1.0, 2.0, 3.0, 4.0)
     ]
+
+
+def test_a_rectangle_as_wide_as_numbers_go_is_a_zone(spark):
+    zones = _zones(spark, ["-1.7e308,0,1.7e308,1", "5,5,6,6"]).select("line_no", "min_lon", "min_lat", "max_lon", "max_lat")
+    points = spark.createDataFrame([(1, -1e300, 0.5), (2, 3.0, 1.0), (3, 3.0, 1.5), (4, 5.0, 6.0)], "trip_id bigint, lon double, lat double")
+    assert sorted((r.trip_id, r.line_no) for r in points_in_zones(points, zones).collect()) == [(1, 0), (2, 0), (4, 1)]
+    assert [r.trip_id for r in points_outside_zones(points, zones).collect()] == [3]

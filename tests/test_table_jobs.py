@@ -13,6 +13,7 @@ import pytest
 
 from geoheat.plans import cell_jobs as CJ
 from geoheat.plans import checked_jobs as KJ
+from geoheat.plans import fleet_jobs as FJ
 from geoheat.plans import ingest as IJ
 from geoheat.plans import trip_jobs as TJ
 from geoheat.plans import zone_jobs as ZJ
@@ -57,6 +58,10 @@ CASES = {
     "hot_cells_strict": (KJ.hot_cells_strict_job, KJ.HOT_CELLS_STRICT_SQL, False),
     "replace_checked_files": (KJ.replace_checked_files_job, KJ.REPLACE_CHECKED_FILES_SQL, False),
     "ingest_trip_files": (IJ.ingest_trip_files_job, IJ.INGEST_TRIP_FILES_SQL, False),
+    "nearest_zones": (FJ.nearest_zones_job, FJ.NEAREST_ZONES_SQL, False),
+    "next_pickup_after_dropoff": (FJ.next_pickup_after_dropoff_job, FJ.NEXT_PICKUP_AFTER_DROPOFF_SQL, False),
+    "peak_running_trips": (FJ.peak_running_trips_job, FJ.PEAK_RUNNING_TRIPS_SQL, False),
+    "adaptive_cells": (FJ.adaptive_cells_job, FJ.ADAPTIVE_CELLS_SQL, False),
     "trip_flows": (TJ.trip_flows_job, TJ.TRIP_FLOWS_SQL, False),
     "deduplicate_trips": (TJ.deduplicate_trips_job, TJ.DEDUPLICATE_TRIPS_SQL, False),
     "late_trips": (TJ.late_trips_job, TJ.LATE_TRIPS_SQL, False),
