@@ -38,6 +38,8 @@ STEM = 5
 NEIGHBOURS = 16
 #: Added to a neighbour's distance before it is inverted, so that equal vectors do not outvote all others.
 NEARNESS = 0.05
+#: Cosines that differ by less count as equal.
+TIE = 1e-12
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
@@ -56,8 +58,7 @@ def term_counts(text: str | None) -> tuple[Counter, int]:
 class BlockMaxIndex:
     """Labelled examples, searched exactly by cosine with per-block bounds.
 
-    ``vectors`` are pairs of term numbers and weights of unit length. Equal
-    cosines at the edge of the neighbourhood are settled by block order.
+    ``vectors`` are pairs of term numbers and weights of unit length.
     """
 
     BLOCK = 64
@@ -80,11 +81,11 @@ class BlockMaxIndex:
         self.most = self.most.reshape(terms, self.blocks)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, nearest first, without the example ``own``."""
+        """Places and cosines of the ``k`` nearest examples and all that tie with the last, nearest first, without the example ``own``."""
         bounds = weights @ self.most[terms]
         places, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if len(places) == k and bounds[block] <= cosines[-1]:
+            if len(places) >= k and bounds[block] < cosines[-1] - TIE:
                 break
             first = block * self.BLOCK
             found = np.zeros(min(self.BLOCK, len(self.ids) - first))
@@ -96,7 +97,9 @@ class BlockMaxIndex:
             if own is not None:
                 found, here = found[self.ids[here] != own], here[self.ids[here] != own]
             places, cosines = np.concatenate([places, here]), np.concatenate([cosines, found])
-            best = np.lexsort((self.ids[places], -cosines))[:k]
+            best = np.lexsort((self.ids[places], -cosines))
+            if len(best) > k:
+                best = best[: np.searchsorted(-cosines[best], TIE - cosines[best[k - 1]], "right")]
             places, cosines = places[best], cosines[best]
         return places, cosines
 
@@ -182,11 +185,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     ``labels`` holds ``doc_id`` and 0/1 labels that may be learned from; at most
     ``MAX_EXAMPLES`` of them are used. Returns ``id, score, neighbours, terms``,
     one row per input row: the share of the distance-weighted vote for label 1,
-    the examples that voted, nearest first, and the vocabulary terms found. A
+    the first ``NEIGHBOURS`` examples that voted, nearest first, and the vocabulary
+    terms found. Examples that tie all vote, so ids never decide a score. A
     document is never its own neighbour. Null and empty texts hold the background
-    term alone and are scored like texts without any known term. Without
-    examples, every score is 0 and no neighbours are named. Other columns are
-    ignored.
+    term alone and are scored like texts without any known term: by all examples
+    without one. Without examples, every score is 0 and no neighbours are named. Of
+    a labelled id with several texts any one is kept. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     sample = stage(labelled_sample(labels, label_col, MAX_EXAMPLES), "toxicity-sample")
@@ -205,15 +209,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
         [e.id for e in examples], [e.label for e in examples], [_vector(e.terms, e.counts, e.others, idf) for e in examples], len(idf)
     )
 
+    def vote(terms: list[int], counts: list[int], others: int, own: int | None = None) -> tuple[float, np.ndarray]:
+        places, cosines = index.search(*_vector(terms, counts, others, idf), NEIGHBOURS, own)
+        votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
+        return min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0, index.ids[places[:NEIGHBOURS]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = set(index.ids.tolist())
+        unknown = vote([], [], 1)  # the same for every text without a known term
         for batch in batches:
             scores, neighbours, names = [], [], []
             for i, terms, counts, others in zip(*(c.to_pylist() for c in batch.columns)):
-                places, cosines = index.search(*_vector(terms, counts, others, idf), NEIGHBOURS, i if i in own else None)
-                votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
-                scores.append(min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0)
-                neighbours.append(index.ids[places])
+                score, nearest = vote(terms, counts, others, i if i in own else None) if terms or i in own else unknown
+                scores.append(score)
+                neighbours.append(nearest)
                 names.append([vocabulary[t] for t in terms])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(neighbours, pa.list_(pa.int64())), pa.array(names, pa.list_(pa.string()))],

@@ -186,3 +186,11 @@ def test_odd_rows_are_scored_and_empty_tables_pass(spark):
         assert passages.cut_repeated_passages(docs).count() == n
         assert packing.packed_pieces(docs, packing.default_tokenizer()).count() >= n
         assert sentencepiece_codec.encoded(docs, sentencepiece_codec.default_model()).count() == n
+
+
+def test_ids_do_not_decide_the_toxicity_of_unknown_words(spark):
+    # Made-up documents of rare words only; the toxic ones have the smallest ids.
+    docs = documents(spark, {i: prose(i, 12) for i in range(1, 341)})
+    labels = spark.createDataFrame([(i, int(i <= 40)) for i in range(1, 341)], "doc_id long, toxic int")
+    scores = {r.id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
+    assert all(scores[i] < toxicity.THRESHOLD for i in range(41, 341))
