@@ -401,14 +401,21 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
 
 
 def cut_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without passages that an earlier one holds; other texts and all other columns stay as they are."""
+    """The documents without passages that an earlier one holds; other texts and all other columns stay as they are.
+
+    Repeated rows are cut alike. An id that has several different texts cannot tell
+    which of them holds a passage, so all its texts stay whole.
+    """
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), spans.to_pylist())
         return pa.array([t and cut_words(t, [(s["start"], s["words"]) for s in found]) for t, found in pairs], pa.string())
 
-    found = repeated_passages(docs, id_col, text_col).groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("__spans"))
+    version = F.xxhash64(text_col)
+    several = docs.groupBy(F.col(id_col).cast("bigint").alias("id")).agg(F.min(version).alias("a"), F.max(version).alias("b")).where("a != b")
+    found = repeated_passages(docs, id_col, text_col).join(several, "id", "left_anti")
+    found = found.groupBy("id").agg(F.collect_set(F.struct("start", "words")).alias("__spans"))
     joined = docs.join(found.withColumnRenamed("id", "__id"), F.col(id_col).cast("bigint") == F.col("__id"), "left")
     # Only texts with something to cut travel to Python.
     affected = cut(F.when(F.col("__spans").isNotNull(), F.col(text_col)), F.col("__spans"))

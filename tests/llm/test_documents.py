@@ -194,3 +194,11 @@ def test_ids_do_not_decide_the_toxicity_of_unknown_words(spark):
     labels = spark.createDataFrame([(i, int(i <= 40)) for i in range(1, 341)], "doc_id long, toxic int")
     scores = {r.id: r.score for r in toxicity.toxicity_scores(docs, labels).collect()}
     assert all(scores[i] < toxicity.THRESHOLD for i in range(41, 341))
+
+
+def test_texts_that_share_an_id_are_not_cut_by_each_others_passages(spark):
+    # Made-up documents: one of the two texts of id 2 repeats document 1.
+    shared, own = prose(1, 90), prose(2, 200)
+    docs = documents(spark, [(1, shared), (2, shared), (2, own), (3, shared), (3, shared)])
+    cut = sorted((r.doc_id, r.text) for r in passages.cut_repeated_passages(docs).collect())
+    assert cut == sorted([(1, shared), (2, shared), (2, own), (3, ""), (3, "")])
