@@ -241,13 +241,20 @@ def pair_counts(rows: DataFrame, known: Sieve) -> DataFrame:
     """``code, n`` for every pair of frequent words that follow each other within a piece."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.uint64)]
-            for _, words in _words(batch):
-                first = np.flatnonzero(_frequent_pairs(words, known))
-                found.append(longer(words.codes[first], words.codes[first + 1]))
+        def counted(found: list[np.ndarray]) -> pa.RecordBatch:
             codes, n = np.unique(np.concatenate(found), return_counts=True)
-            yield _batch(code=pa.array(codes.view(np.int64)), n=pa.array(n))
+            return _batch(code=pa.array(codes.view(np.int64)), n=pa.array(n))
+
+        found, size = [np.zeros(0, np.uint64)], 0
+        for _, words in chain.from_iterable(map(_words, batches)):
+            first = np.flatnonzero(_frequent_pairs(words, known))
+            found.append(longer(words.codes[first], words.codes[first + 1]))
+            size += len(first)
+            if size >= _CHUNK:
+                yield counted(found)
+                found, size = [], 0
+        if found:
+            yield counted(found)
 
     return rows.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
 
