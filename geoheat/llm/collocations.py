@@ -192,11 +192,11 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[str, Words]]:
 class Sieve:
     """A table of bits, in which the codes of everything frequent have theirs set."""
 
-    def __init__(self, counts: DataFrame, least: int):
+    def __init__(self, codes: DataFrame):
         # A word of 64 bits is addressed by the upper bits of a code.
         slot = F.shiftrightunsigned("code", 64 - SIEVE_BITS + 6)
         bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - SIEVE_BITS}) & 63 AS INT))")
-        found = counts.where(F.col("n") >= least).groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        found = codes.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).toArrow()
         self.bits = np.zeros(1 << SIEVE_BITS - 6, dtype=np.uint64)
         self.bits[found["slot"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
 
@@ -225,20 +225,33 @@ def _texts(found: list[bytes]) -> pa.Array:
 
 
 def word_counts(rows: DataFrame) -> DataFrame:
-    """``lang, phrase, code, n`` for every word."""
+    """``lang, phrase, n`` for every word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, words in chain.from_iterable(map(_words, batches)):
-            codes, first, n = np.unique(words.codes, return_index=True, return_counts=True)
+            _, first, n = np.unique(words.codes, return_index=True, return_counts=True)
             texts = [words.text[s:e] for s, e in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-            yield _batch(lang=pa.repeat(language, len(n)), phrase=_texts(texts), code=pa.array(codes.view(np.int64)), n=pa.array(n))
+            yield _batch(lang=pa.repeat(language, len(n)), phrase=_texts(texts), n=pa.array(n))
+
+    return rows.mapInArrow(run, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
-    counted = rows.mapInArrow(run, "lang string, phrase string, code bigint, n bigint")
-    return counted.groupBy("lang", "phrase").agg(F.min("code").alias("code"), F.sum("n").alias("n"))
+
+def word_codes(words: DataFrame) -> DataFrame:
+    """``code`` of every word in ``lang, phrase``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words_of_language in chain.from_iterable(map(_words, batches)):
+            yield _batch(code=pa.array(words_of_language.codes.view(np.int64)))
+
+    return words.select("lang", "phrase").mapInArrow(run, "code bigint")
 
 
 def pair_counts(rows: DataFrame, known: Sieve) -> DataFrame:
-    """``code, n`` for every pair of frequent words that follow each other within a piece."""
+    """``code, n`` for every pair of frequent words that follow each other within a piece.
+
+    Only the upper 40 bits of a code are counted, which is ample for a sieve and
+    makes the many rows of rare pairs smaller.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted(found: list[np.ndarray]) -> pa.RecordBatch:
@@ -248,7 +261,7 @@ def pair_counts(rows: DataFrame, known: Sieve) -> DataFrame:
         found, size = [np.zeros(0, np.uint64)], 0
         for _, words in chain.from_iterable(map(_words, batches)):
             first = np.flatnonzero(_frequent_pairs(words, known))
-            found.append(longer(words.codes[first], words.codes[first + 1]))
+            found.append(longer(words.codes[first], words.codes[first + 1]) >> np.uint64(24))
             size += len(first)
             if size >= _CHUNK:
                 yield counted(found)
@@ -256,7 +269,8 @@ def pair_counts(rows: DataFrame, known: Sieve) -> DataFrame:
         if found:
             yield counted(found)
 
-    return rows.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    counts = rows.mapInArrow(run, "code bigint, n bigint").groupBy("code").agg(F.sum("n").alias("n"))
+    return counts.withColumn("code", F.shiftleft("code", 24))
 
 
 def window_counts(rows: DataFrame, known: Sieve, pairs: Sieve) -> DataFrame:
@@ -362,8 +376,8 @@ def collocations(docs: DataFrame, top: int = 2000, least: int = MIN_COUNT, lang_
     """
     rows = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text")).where("text IS NOT NULL")
     words = stage(word_counts(rows), "phrase-words")
-    known = Sieve(words, least)
-    pairs = Sieve(pair_counts(rows, known), least)
+    known = Sieve(word_codes(words.where(F.col("n") >= least)))
+    pairs = Sieve(pair_counts(rows, known).where(F.col("n") >= least))
     phrases = stage(phrase_counts(window_counts(rows, known, pairs), least), "phrases")
     counted = phrases.unionByName(words.where(F.col("n") >= least).select("lang", "phrase", "n"))
 
