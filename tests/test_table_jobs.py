@@ -13,6 +13,7 @@ import pytest
 
 from geoheat.plans import cell_jobs as CJ
 from geoheat.plans import checked_jobs as KJ
+from geoheat.plans import demand_jobs as DJ
 from geoheat.plans import fleet_jobs as FJ
 from geoheat.plans import ingest as IJ
 from geoheat.plans import trip_jobs as TJ
@@ -62,6 +63,8 @@ CASES = {
     "next_pickup_after_dropoff": (FJ.next_pickup_after_dropoff_job, FJ.NEXT_PICKUP_AFTER_DROPOFF_SQL, False),
     "peak_running_trips": (FJ.peak_running_trips_job, FJ.PEAK_RUNNING_TRIPS_SQL, False),
     "adaptive_cells": (FJ.adaptive_cells_job, FJ.ADAPTIVE_CELLS_SQL, False),
+    "compare_zone_plans": (DJ.compare_zone_plans_job, DJ.COMPARE_ZONE_PLANS_SQL, False),
+    "clustering_by_distance": (DJ.clustering_by_distance_job, DJ.CLUSTERING_BY_DISTANCE_SQL, False),
     "trip_flows": (TJ.trip_flows_job, TJ.TRIP_FLOWS_SQL, False),
     "deduplicate_trips": (TJ.deduplicate_trips_job, TJ.DEDUPLICATE_TRIPS_SQL, False),
     "late_trips": (TJ.late_trips_job, TJ.LATE_TRIPS_SQL, False),
