@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from geoheat.operators.prepare import dealt_by
+
 #: What a further segment costs, in units of log-likelihood.
 SEGMENT_COST = 8.0
 #: Total costs that differ by less are equal.
@@ -60,4 +62,4 @@ def demand_periods(counts: DataFrame, key: str, first: dt.date, last: dt.date) -
     spanned = counts.where(F.col("pickup_date").between(F.lit(first), F.lit(last)) & (F.col("point_count") > 0))
     series = spanned.select(key, F.datediff("pickup_date", F.lit(first)).alias("day"), "point_count")
     kind = counts.schema[key].dataType.simpleString()
-    return series.groupBy(key).applyInPandas(cut, f"{key} {kind}, from_date date, to_date date, point_count bigint, daily_mean double")
+    return dealt_by(series, key).groupBy(key).applyInPandas(cut, f"{key} {kind}, from_date date, to_date date, point_count bigint, daily_mean double")

@@ -179,3 +179,12 @@ def valid_zones(zone_lines: DataFrame, rect_col: str = "rectangle", strict: bool
         box = _strict(box, F.col(rect_col), "rectangle")
     df = keep_parsed(zone_lines, {"__box": box})
     return df.withColumns({k: F.col(f"__box.{k}") for k in ("min_lon", "min_lat", "max_lon", "max_lat")}).drop("__box")
+
+
+def dealt_by(df: DataFrame, key: str) -> DataFrame:
+    """Rows of a key together, over several partitions per core.
+
+    For steps that compute long on few rows: adaptive execution judges partitions by
+    their bytes and would put all such rows in one task.
+    """
+    return df.repartition(4 * df.sparkSession.sparkContext.defaultParallelism, key)

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from geoheat.grid import CITY_GRID, Grid
+from geoheat.operators.prepare import dealt_by
 
 #: Scores this close, relative to the best, are compared again number by number.
 _CLOSE = 1e-9
@@ -44,11 +45,13 @@ def strongest_box(counts: np.ndarray, widest: tuple[int, int, int]) -> tuple | N
     """
     counts = counts.astype(float)
     total = counts.sum()
+    if not total:
+        return None
     boxes, places, days = _summed(counts), _summed(counts.sum(axis=2)), _summed(counts.sum(axis=(0, 1)))
     best, found = 0.0, []
     for depth in range(1, min(widest[2], counts.shape[2]) + 1):
         deep, on_days = _windows(boxes, depth, 2), _windows(days, depth, 0)
-        day_logs = np.log(np.maximum(on_days, 1)) - np.log(max(total, 1))
+        day_logs = np.log(np.maximum(on_days, 1)) - np.log(total)
         for width in range(1, min(widest[0], counts.shape[0]) + 1):
             wide, strip = _windows(deep, width, 0), _windows(places, width, 0)
             for height in range(1, min(widest[1], counts.shape[1]) + 1):
@@ -98,4 +101,4 @@ def strongest_surges(counts: DataFrame, key: str, grid: Grid = CITY_GRID, widest
         return pd.DataFrame([(name[0], *corners, *box[6:])], columns=columns)
 
     kind = counts.schema[key].dataType.simpleString()
-    return counts.select(key, "x", "y", "z", "point_count").groupBy(key).applyInPandas(search, f"{key} {kind}, {_BOX}")
+    return dealt_by(counts.select(key, "x", "y", "z", "point_count"), key).groupBy(key).applyInPandas(search, f"{key} {kind}, {_BOX}")
