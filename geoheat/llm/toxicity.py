@@ -1,18 +1,22 @@
 """Toxicity by the nearest labelled examples in TF-IDF space.
 
-A text is a vector over *terms*: words and word beginnings whose presence is
-associated with the label (G-test over a bounded labelled sample). All other
-words count together as one background term, so that one stray term in a long
-text weighs less than in a short one. Inverse document frequencies come from all
-documents.
-
-The examples lie in an inverted index whose postings are cut into blocks. For
-each term and block the index knows the largest weight, which bounds the cosine
-of every example in the block. Blocks are visited by falling bound until none
-can beat the neighbours found: the result is the exact nearest set.
+A text is a vector over all its words. Terms (words and word beginnings) whose
+presence is associated with the label in a bounded labelled sample are *marked*:
+they keep their full TF-IDF weight, while all other words are scaled to weigh
+together as much as one term of that many occurrences. Most of that weight only
+says how many they are, which keeps one stray insult in a long text from deciding;
+the rest lies on the words themselves, so copies of an example are found whatever
+their words.
+Inverse document frequencies come from all documents.
+
+The examples lie in an inverted index whose postings of marked terms are cut into
+blocks. For each marked term and block the index knows the largest weight; with the
+best agreement of the other words in a block it bounds the cosine of every example
+there. Blocks are visited by falling bound until none can beat the neighbours
+found: the result is the exact nearest set.
 
 The score is the neighbours' vote, each weighted by the inverse of its distance;
-the neighbours and the terms found are returned as evidence.
+the neighbours and the marked terms found are returned as evidence.
 """
 
 from __future__ import annotations
@@ -20,9 +24,11 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +37,15 @@ from geoheat.sources.store import stage
 
 #: Most labelled rows that terms and examples are taken from.
 MAX_EXAMPLES = 8192
-#: Most terms in the vocabulary, and the least G-test value of a term.
-MAX_TERMS, MIN_ASSOCIATION = 4096, 25.0
+#: Least G-test value of a marked term. (Its presence goes with the label far more often than chance allows.)
+MIN_ASSOCIATION = 25.0
 #: Letters of a word beginning.
 STEM = 5
 NEIGHBOURS = 16
 #: Added to a neighbour's distance before it is inverted, so that equal vectors do not outvote all others.
-NEARNESS = 0.05
+NEARNESS = 0.01
+#: Part of the squared length of a text's other words that only says how many they are.
+COMMON = 0.7
 #: Cosines that differ by less count as equal.
 TIE = 1e-12
 #: Score from which a text counts as toxic.
@@ -45,50 +53,85 @@ THRESHOLD = 0.3
 _WORD = re.compile(r"\w+")
 
 
-def term_counts(text: str | None) -> tuple[Counter, int]:
-    """Counts of the words and word beginnings (``abcde*``) of a text, and its number of words."""
-    words = Counter(_WORD.findall((text or "").lower()))
-    total = sum(words.values())
-    for word, n in list(words.items()):
-        if len(word) > STEM:
-            words[word[:STEM] + "*"] += n
-    return words, total
+def terms_of(text: str | None) -> set[str]:
+    """The words and word beginnings (``abcde*``) of a text."""
+    words = set(_WORD.findall((text or "").lower()))
+    return words | {word[:STEM] + "*" for word in words if len(word) > STEM}
 
 
 class BlockMaxIndex:
     """Labelled examples, searched exactly by cosine with per-block bounds.
 
-    ``vectors`` are pairs of term numbers and weights of unit length.
+    ``vectors`` are pairs of ascending term numbers and weights of at most unit
+    length. Terms below ``marked`` have bounds per block, the others are summed first:
+    those that one example in ``FREQUENT`` holds as a matrix, the rest by their postings.
     """
 
-    BLOCK = 64
+    BLOCK, FREQUENT = 64, 25
+
+    def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, marked: int):
+        # Examples with the same strongest marked term share blocks, which keeps the bounds tight.
+        def strongest(i: int) -> int:
+            held = np.searchsorted(vectors[i][0], marked)
+            return int(vectors[i][0][np.argmax(vectors[i][1][:held])]) if held else marked
 
-    def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], terms: int):
-        # Examples with the same strongest term share blocks, which keeps the bounds tight.
-        order = sorted(range(len(ids)), key=lambda i: (int(vectors[i][0][np.argmax(vectors[i][1])]), len(vectors[i][0]), ids[i]))
+        order = sorted(range(len(ids)), key=lambda i: (strongest(i), len(vectors[i][0]), ids[i]))
         self.ids = np.array([ids[i] for i in order], dtype=np.int64)
         self.labels = np.array([labels[i] for i in order], dtype=np.float64)
-        self.blocks = -(-len(order) // self.BLOCK)
+        self.marked, self.blocks = marked, -(-len(order) // self.BLOCK)
         term = np.concatenate([vectors[i][0] for i in order] or [np.zeros(0, int)])
         weight = np.concatenate([vectors[i][1] for i in order] or [np.zeros(0)])
-        place = np.repeat(np.arange(len(order)), [len(vectors[i][0]) for i in order])
-        by_term = np.lexsort((place, term))
-        self.place, self.weight = place[by_term], weight[by_term]
-        cell = term[by_term] * self.blocks + self.place // self.BLOCK
-        self.starts = np.searchsorted(cell, np.arange(terms * self.blocks + 1)).reshape(-1)
-        self.most = np.zeros(terms * self.blocks)
-        np.maximum.at(self.most, cell, self.weight)
-        self.most = self.most.reshape(terms, self.blocks)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples and all that tie with the last, nearest first, without the example ``own``."""
-        bounds = weights @ self.most[terms]
+        place = np.repeat(np.arange(len(order), dtype=np.int32), [len(vectors[i][0]) for i in order])
+        by_term = np.argsort(term, kind="stable")
+        term, self.place, self.weight = term[by_term], place[by_term], weight[by_term]
+        self.first = np.searchsorted(term, np.arange(terms + 1))
+        held = self.first[marked]
+        cell = term[:held] * self.blocks + self.place[:held] // self.BLOCK
+        self.starts = np.searchsorted(cell, np.arange(marked * self.blocks + 1))
+        self.most = np.zeros(marked * self.blocks)
+        np.maximum.at(self.most, cell, self.weight[:held])
+        self.most = self.most.reshape(marked, self.blocks)
+
+        held = np.diff(self.first)
+        held[:marked] = 0
+        frequent = np.nonzero(held * self.FREQUENT > len(order))[0]
+        self.row = np.full(terms, -1, dtype=np.int32)
+        self.row[frequent] = np.arange(len(frequent))
+        self.matrix = np.zeros((len(frequent), len(order)))
+        for row, t in enumerate(frequent):
+            at = slice(self.first[t], self.first[t + 1])
+            self.matrix[row, self.place[at]] = self.weight[at]
+
+    def agreements(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """The part of every example's cosine with each of ``vectors`` that comes from terms without bounds."""
+        queries, found = np.zeros((len(vectors), len(self.matrix))), []
+        for query, (terms, weights) in zip(queries, vectors):
+            cut = np.searchsorted(terms, self.marked)
+            terms, weights = terms[cut:], weights[cut:]
+            rows = self.row[terms]
+            query[rows[rows >= 0]] = weights[rows >= 0]
+            terms, weights = terms[rows < 0], weights[rows < 0]
+            starts, sizes = self.first[terms], self.first[terms + 1] - self.first[terms]
+            at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+            found.append(np.bincount(self.place[at], np.repeat(weights, sizes) * self.weight[at], len(self.ids)))
+        return queries @ self.matrix + np.array(found).reshape(len(vectors), len(self.ids))
+
+    def search(self, vector: tuple[np.ndarray, np.ndarray], agreement: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Places and cosines of the ``k`` nearest examples and all that tie with the last, nearest first, without the example ``own``.
+
+        ``agreement`` is the vector's row of ``agreements`` and is added to.
+        """
         places, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
+        if not len(self.ids):
+            return places, cosines
+        cut = np.searchsorted(vector[0], self.marked)
+        terms, weights = vector[0][:cut], vector[1][:cut]
+        bounds = weights @ self.most[terms] + np.maximum.reduceat(agreement, np.arange(0, len(agreement), self.BLOCK))
         for block in np.argsort(-bounds, kind="stable"):
             if len(places) >= k and bounds[block] < cosines[-1] - TIE:
                 break
             first = block * self.BLOCK
-            found = np.zeros(min(self.BLOCK, len(self.ids) - first))
+            found = agreement[first : first + self.BLOCK]
             for term, weight in zip(terms, weights):
                 cell = term * self.blocks + block
                 at = slice(self.starts[cell], self.starts[cell + 1])
@@ -96,6 +139,9 @@ class BlockMaxIndex:
             here = np.arange(first, first + len(found))
             if own is not None:
                 found, here = found[self.ids[here] != own], here[self.ids[here] != own]
+            if len(places) >= k:
+                near = found >= cosines[-1] - TIE
+                found, here = found[near], here[near]
             places, cosines = np.concatenate([places, here]), np.concatenate([cosines, found])
             best = np.lexsort((self.ids[places], -cosines))
             if len(best) > k:
@@ -104,21 +150,52 @@ class BlockMaxIndex:
         return places, cosines
 
 
-def _vector(terms: list[int], counts: list[int], others: int, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Unit TF-IDF vector; the last term number is the background term."""
-    t = np.array([*terms, len(idf) - 1], dtype=np.int64)
-    w = np.log1p(np.array([*counts, max(others, 1)], dtype=np.float64)) * idf[t]
-    return t, w / np.sqrt(w @ w)
-
-
-def _associated_terms(texts: DataFrame) -> list[str]:
-    """Terms whose presence goes with the label: ``texts`` holds ``text, label`` of the bounded sample."""
+class Vocabulary:
+    """Numbers of the marked terms, which come first, and of all other words of the examples."""
+
+    def __init__(self, marked: list[str], words: list[str]):
+        self.marked = marked
+        self.numbers = {t: i for i, t in enumerate([*marked, ""])}  # the empty word stands for the number of words
+        for word in words:
+            self.numbers.setdefault(word, len(self.numbers))
+        self.stems = {t[:-1]: i for i, t in enumerate(marked) if t.endswith("*")}
+        #: Set once the documents are counted; the last value is that of words no example holds.
+        self.idf = np.ones(len(self.numbers) + 1)
+
+    def count(self, text: str | None) -> tuple[np.ndarray, np.ndarray, float, int]:
+        """Ascending term numbers and their counts, the weight of all words that no example holds, and the number of words."""
+        words = Counter(_WORD.findall((text or "").lower()))
+        counts = np.fromiter(words.values(), np.int32, len(words))
+        terms = np.fromiter(map(self.numbers.get, words, repeat(-1)), np.int32, len(words))
+        unknown = np.log1p(counts[terms < 0])
+        held = dict(zip(terms[terms >= 0].tolist(), counts[terms >= 0].tolist()))
+        held[len(self.marked)] = 0
+        for word in [w for w in words if w[:STEM] in self.stems and len(w) > STEM]:
+            number = self.stems[word[:STEM]]
+            held[number] = held.get(number, 0) + words[word]
+        terms = np.fromiter(held, np.int32, len(held))
+        order = np.argsort(terms)
+        return terms[order], np.fromiter(held.values(), np.int32, len(held))[order], float(unknown @ unknown), int(counts.sum())
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray, unknown: float, total: int) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and weights of a counted text; with the words that no example holds, the vector has unit length."""
+        weights = np.log1p(counts) * self.idf[terms]
+        marked = np.searchsorted(terms, len(self.marked))
+        words = weights[marked + 1 :]
+        together, length = np.log1p(max(total, 1)), np.sqrt(words @ words + unknown * self.idf[-1] ** 2)
+        words *= together * np.sqrt(1 - COMMON) / (length or 1.0)
+        weights[marked] = together * np.sqrt(COMMON)
+        return terms, weights / np.sqrt(weights[:marked] @ weights[:marked] + together**2)
+
+
+def _terms(texts: DataFrame) -> tuple[list[str], list[str]]:
+    """Terms whose presence goes with the label, and all other words: ``texts`` holds ``text, label`` of the bounded sample."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen, toxic = Counter(), Counter()
             for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                found = term_counts(text.as_py())[0].keys()
+                found = terms_of(text.as_py())
                 seen.update(found)
                 if label:
                     toxic.update(found)
@@ -129,9 +206,7 @@ def _associated_terms(texts: DataFrame) -> list[str]:
             )
 
     total, positive = texts.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
-    if not positive or positive == total:
-        return []
-    share = positive / total
+    share = positive / max(total, 1)
     counts = texts.select("text", "label").mapInArrow(run, "term string, seen bigint, toxic bigint")
     counts = counts.groupBy("term").agg(F.sum("seen").alias("seen"), F.sum("toxic").alias("toxic"))
 
@@ -140,43 +215,50 @@ def _associated_terms(texts: DataFrame) -> list[str]:
 
     clean = F.col("seen") - F.col("toxic")
     strength = 2 * (part(F.col("toxic"), F.col("seen") * share) + part(clean, F.col("seen") * (1 - share)))
-    kept = counts.withColumn("strength", strength).where(F.col("strength") >= MIN_ASSOCIATION)
-    return [r.term for r in kept.orderBy(F.desc("strength"), "term").limit(MAX_TERMS).collect()]
+    marked = F.coalesce(strength >= MIN_ASSOCIATION, F.lit(False))
+    found = counts.select("term", marked.alias("marked")).where("marked OR NOT endswith(term, '*')").orderBy("term").toArrow()
+    return found.filter(found["marked"])["term"].to_pylist(), found.filter(pc.invert(found["marked"]))["term"].to_pylist()
 
 
-def _occurrences(docs: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """``id, terms, counts, others`` per document: the vocabulary terms it holds and its other words."""
-    numbers = {t: i for i, t in enumerate(vocabulary)}
-    known = numbers.keys()
+_COUNTED = "id bigint, terms array<int>, counts array<int>, unknown double, total bigint"
+
+
+def _counted(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``Vocabulary.count`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms, counts, others = [], [], []
-            for text in batch.column(1):
-                found, total = term_counts(text.as_py())
-                held = sorted((numbers[t], found[t]) for t in found.keys() & known)
-                terms.append([t for t, _ in held])
-                counts.append([n for _, n in held])
-                others.append(total)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(others, pa.int64())],
-                ["id", "terms", "counts", "others"],
-            )
+            terms, counts, unknown, total = zip(*(vocabulary.count(text.as_py()) for text in batch.column(1))) if len(batch) else ((),) * 4
+            columns = [pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(unknown, pa.float64()), pa.array(total, pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "terms", "counts", "unknown", "total"])
+
+    return docs.select("id", "text").mapInArrow(run, _COUNTED)
+
 
-    return docs.mapInArrow(run, "id bigint, terms array<int>, counts array<int>, others bigint")
+def _rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    """The documents of a batch of ``_counted``, their lists as arrays."""
+    terms, counts = (batch.column(c) for c in (1, 2))
+    ends = terms.offsets.to_numpy()
+    lists = [c.values.to_numpy() for c in (terms, counts)]
+    for i, (unknown, total) in enumerate(zip(batch.column(3).to_pylist(), batch.column(4).to_pylist())):
+        yield *(c[ends[i] : ends[i + 1]] for c in lists), unknown, total
 
 
-def _document_frequencies(held: DataFrame, terms: int) -> DataFrame:
-    """``term, documents`` over all documents, counted batch by batch before the shuffle."""
+def _document_frequencies(counted: DataFrame, terms: int) -> np.ndarray:
+    """The number of documents that hold each term, counted batch by batch before the shuffle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(terms, dtype=np.int64)
         for batch in batches:
-            counts += np.bincount(batch.column(0).flatten().to_numpy(), minlength=terms)
-        held_terms = np.nonzero(counts)[0]
-        yield pa.RecordBatch.from_arrays([pa.array(held_terms.astype(np.int32)), pa.array(counts[held_terms])], ["term", "n"])
+            held, times = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
+            counts[held] += times
+        held = np.nonzero(counts)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(counts[held])], ["term", "n"])
 
-    return held.select("terms").mapInArrow(run, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("documents"))
+    found = counted.select("terms").mapInArrow(run, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(terms, dtype=np.int64)
+    frequencies[found["term"].to_numpy()] = found["n"].to_numpy()
+    return frequencies
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -185,51 +267,50 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     ``labels`` holds ``doc_id`` and 0/1 labels that may be learned from; at most
     ``MAX_EXAMPLES`` of them are used. Returns ``id, score, neighbours, terms``,
     one row per input row: the share of the distance-weighted vote for label 1,
-    the first ``NEIGHBOURS`` examples that voted, nearest first, and the vocabulary
+    the first ``NEIGHBOURS`` examples that voted, nearest first, and the marked
     terms found. Examples that tie all vote, so ids never decide a score. A
-    document is never its own neighbour. Null and empty texts hold the background
-    term alone and are scored like texts without any known term: by all examples
-    without one. Without examples, every score is 0 and no neighbours are named. Of
-    a labelled id with several texts any one is kept. Other columns are ignored.
+    document is never its own neighbour. Null and empty texts, and texts that share
+    no word with any example, are equally near to all examples without marked terms
+    and get the share of label 1 among them. Without examples, every score is 0 and no neighbours are
+    named. Of a labelled id with several texts the smallest is the example. Other
+    columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sample = stage(labelled_sample(labels, label_col, MAX_EXAMPLES), "toxicity-sample")
+    sample = labelled_sample(labels, label_col, MAX_EXAMPLES)
+    examples = stage(rows.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")
     # Copies of one text would make all its words look associated with its label.
-    vocabulary = _associated_terms(rows.join(F.broadcast(sample), "id").dropDuplicates(["text"]))
-    held = stage(_occurrences(rows, vocabulary), "toxicity-terms")
-
-    total = held.count()
-    idf = np.full(len(vocabulary) + 1, np.log(total + 1.0) + 1)
-    for term, n in _document_frequencies(held, len(vocabulary)).collect():
-        idf[term] = np.log((total + 1) / (n + 1)) + 1
-    idf[-1] = 1.0  # every text holds the background term
-
-    examples = held.join(F.broadcast(sample), "id").dropDuplicates(["id"]).orderBy("id").collect()
-    index = BlockMaxIndex(
-        [e.id for e in examples], [e.label for e in examples], [_vector(e.terms, e.counts, e.others, idf) for e in examples], len(idf)
-    )
-
-    def vote(terms: list[int], counts: list[int], others: int, own: int | None = None) -> tuple[float, np.ndarray]:
-        places, cosines = index.search(*_vector(terms, counts, others, idf), NEIGHBOURS, own)
-        votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
-        return min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0, index.ids[places[:NEIGHBOURS]]
+    vocabulary = Vocabulary(*_terms(examples.dropDuplicates(["text"])))
+    counted = stage(_counted(rows, vocabulary), "toxicity-terms")
+    total, terms = counted.count(), len(vocabulary.numbers)
+    frequencies = np.append(_document_frequencies(counted, terms), 0)
+    vocabulary.idf = np.log((total + 1) / (frequencies + 1)) + 1
+
+    vectors, ids, known = [], [], {e.id: e.label for e in examples.select("id", "label").collect()}
+    for batch in _counted(examples, vocabulary).toArrow().to_batches():
+        vectors += [vocabulary.vector(*row) for row in _rows(batch)]
+        ids += batch.column(0).to_pylist()
+    index = BlockMaxIndex(ids, [known[i] for i in ids], vectors, terms, len(vocabulary.marked))
+    marked, idf = vocabulary.marked, vocabulary.idf
+    weigh = Vocabulary(marked, [])  # the words themselves are not needed any more
+    weigh.idf = idf
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = set(index.ids.tolist())
-        unknown = vote([], [], 1)  # the same for every text without a known term
-        for batch in batches:
+        for batch in (part.slice(i, 256) for part in batches for i in range(0, len(part), 256)):
             scores, neighbours, names = [], [], []
-            for i, terms, counts, others in zip(*(c.to_pylist() for c in batch.columns)):
-                score, nearest = vote(terms, counts, others, i if i in own else None) if terms or i in own else unknown
-                scores.append(score)
-                neighbours.append(nearest)
-                names.append([vocabulary[t] for t in terms])
+            vectors = [weigh.vector(*row) for row in _rows(batch)]
+            for i, vector, agreement in zip(batch.column(0).to_pylist(), vectors, index.agreements(vectors)):
+                places, cosines = index.search(vector, agreement, NEIGHBOURS, i if i in own else None)
+                votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
+                scores.append(min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0)
+                neighbours.append(index.ids[places[:NEIGHBOURS]])
+                names.append([marked[t] for t in vector[0][vector[0] < index.marked]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(neighbours, pa.list_(pa.int64())), pa.array(names, pa.list_(pa.string()))],
                 ["id", "score", "neighbours", "terms"],
             )
 
-    return held.mapInArrow(run, "id bigint, score double, neighbours array<bigint>, terms array<string>")
+    return counted.mapInArrow(run, "id bigint, score double, neighbours array<bigint>, terms array<string>")
 
 
 def toxicity_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -147,14 +147,15 @@ def test_index_finds_the_exact_nearest_examples():
         terms = np.sort(draw.choice(50, 6, replace=False))
         weights = draw.random(6)
         vectors.append((terms, weights / np.linalg.norm(weights)))
-    index = toxicity.BlockMaxIndex(list(range(400)), [0] * 400, vectors, 50)
+    indexes = [toxicity.BlockMaxIndex(list(range(400)), [0] * 400, vectors, 50, marked) for marked in (0, 20, 50)]
     dense = np.zeros((400, 50))
     for i, (t, w) in enumerate(vectors):
         dense[i, t] = w
     for i in range(0, 400, 7):
-        places, cosines = index.search(*vectors[i], 8, own=i)
         want = np.sort(np.delete(dense @ dense[i], i))[::-1][:8]
-        assert i not in index.ids[places] and np.allclose(cosines, want)
+        for index in indexes:
+            places, cosines = index.search(vectors[i], index.agreements([vectors[i]])[0], 8, own=i)
+            assert i not in index.ids[places] and np.allclose(cosines, want)
 
 
 def _auc(labels, scores):
@@ -196,6 +197,15 @@ def test_ids_do_not_decide_the_toxicity_of_unknown_words(spark):
     assert all(scores[i] < toxicity.THRESHOLD for i in range(41, 341))
 
 
+def test_copies_of_toxic_examples_are_toxic_whatever_their_words(spark):
+    # Made-up documents of rare words; every word occurs in one labelled document only.
+    texts = {i: prose(i, 80) for i in range(1, 341)}
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in texts], "doc_id long, toxic int")
+    copies = {1000 + i: texts[i] for i in range(1, 60)}
+    scores = {r.id: r.score for r in toxicity.toxicity_scores(documents(spark, texts | copies), labels).collect()}
+    assert {i for i in copies if scores[i] >= toxicity.THRESHOLD} == {1000 + i for i in range(8, 60, 8)}
+
+
 def test_texts_that_share_an_id_are_not_cut_by_each_others_passages(spark):
     # Made-up documents: one of the two texts of id 2 repeats document 1.
     shared, own = prose(1, 90), prose(2, 200)
