@@ -13,6 +13,7 @@ from geoheat.operators import timelines as T
 from geoheat.operators.nearest import nearest_rectangles
 from geoheat.operators.overlaps import overlap_groups
 from geoheat.operators.rangejoin import points_outside_zones, zone_boxes
+from geoheat.operators.sharing import placed_trips, sharing_partners
 from geoheat.plans import sql_rules as R
 from geoheat.plans.cell_jobs import pickup_cells
 from geoheat.plans.zone_jobs import valid_points
@@ -132,3 +133,28 @@ def hot_cell_revisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_overlap_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of overlapping zones in each zone plan."""
     return overlap_groups(zone_boxes(tables.zone_plans(spark, tables_dir)))
+
+
+def shareable_trips_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every trip, the other trip it can best share a taxi with: similar start, end and pickup time."""
+    return sharing_partners(placed_trips(tables.trips(spark, tables_dir)))
+
+
+SHAREABLE_TRIPS_SQL = f"""
+WITH ends AS (
+  SELECT DISTINCT trip_id, {R.time_of('pickup_time')} AS since, {R.lon_of('pickup_point')} AS a, {R.lat_of('pickup_point')} AS b,
+         {R.lon_of('dropoff_point')} AS c, {R.lat_of('dropoff_point')} AS d
+  FROM trips
+),
+placed AS (
+  SELECT * FROM ends
+  WHERE since IS NOT NULL AND floor(a / 0.01::DOUBLE) BETWEEN {R.G.min_x} AND {R.G.max_x} AND floor(b / 0.01::DOUBLE) BETWEEN {R.G.min_y} AND {R.G.max_y}
+    AND floor(c / 0.01::DOUBLE) BETWEEN {R.G.min_x} AND {R.G.max_x} AND floor(d / 0.01::DOUBLE) BETWEEN {R.G.min_y} AND {R.G.max_y}
+),
+pairs AS (
+  SELECT p.trip_id, q.trip_id AS partner_id, sqrt((p.a - q.a) ** 2 + (p.b - q.b) ** 2) + sqrt((p.c - q.c) ** 2 + (p.d - q.d) ** 2) AS distance
+  FROM placed p JOIN placed q ON q.since BETWEEN p.since - INTERVAL 15 MINUTE AND p.since + INTERVAL 15 MINUTE AND p.trip_id <> q.trip_id
+  WHERE greatest(abs(p.a - q.a), abs(p.b - q.b), abs(p.c - q.c), abs(p.d - q.d)) <= 0.02::DOUBLE
+)
+SELECT trip_id, partner_id, distance FROM pairs
+QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY distance, partner_id) = 1"""
