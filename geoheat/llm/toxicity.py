@@ -24,6 +24,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -97,10 +98,16 @@ class BlockMaxIndex:
         frequent = np.nonzero(held * self.FREQUENT > len(order))[0]
         self.row = np.full(terms, -1, dtype=np.int32)
         self.row[frequent] = np.arange(len(frequent))
-        self.matrix = np.zeros((len(frequent), len(order)))
-        for row, t in enumerate(frequent):
+
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        """Weights of the frequent terms in every example; made where it is used, since it is larger than the postings."""
+        terms = np.nonzero(self.row >= 0)[0]
+        found = np.zeros((len(terms), len(self.ids)))
+        for row, t in zip(found, terms):
             at = slice(self.first[t], self.first[t + 1])
-            self.matrix[row, self.place[at]] = self.weight[at]
+            row[self.place[at]] = self.weight[at]
+        return found
 
     def agreements(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The part of every example's cosine with each of ``vectors`` that comes from terms without bounds."""
