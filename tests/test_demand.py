@@ -5,13 +5,15 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from geoheat.operators import periods, surges
-from geoheat.operators.coverage import zone_shortlist
+from geoheat.operators.coverage import plan_coverage, zone_shortlist
 from geoheat.operators.prepare import valid_pickups
 from geoheat.operators.rangejoin import zone_boxes
 from geoheat.plans import demand_jobs, zone_jobs
@@ -132,3 +134,21 @@ def test_ranges_of_months_are_answered_closely(spark, tables_root, scale):
         else:
             assert (fares <= r.median_fare).mean() >= 0.48 and (fares >= r.median_fare).mean() >= 0.48
     assert close >= 0.95 * 1176
+
+
+def test_plan_coverage_stores_no_pair_of_plan_and_position(spark):
+    draw = random.Random(5)
+    points = [(round(draw.uniform(0, 0.03), 3), round(draw.uniform(0, 0.03), 3)) for _ in range(400)] + [(1e12, -1e12)]
+    boxes = [(-1e300, -1e300, 1e300, 1e300, 1), (0.005, 0.005, 0.01, 0.01, 2), (0.005, 0.005, 0.01, 0.01, 2), (5.0, 5.0, 6.0, 6.0, 3)]
+    for plan in (1, 2):
+        boxes += [(x, y, x + 0.007, y + 0.012, plan) for x, y in ((draw.uniform(0, 0.03), draw.uniform(0, 0.03)) for _ in range(15))]
+    zones = spark.createDataFrame([(*b, str(b[:4])) for b in boxes], "min_lon double, min_lat double, max_lon double, max_lat double, plan_id long, rectangle string")
+    result = plan_coverage(spark.createDataFrame(points, "lon double, lat double"), zones)
+    want = set()
+    for plan in (1, 2, 3):
+        own = [b for b in boxes if b[4] == plan]
+        held = [sum(b[0] <= x <= b[2] and b[1] <= y <= b[3] for b in own) for x, y in points]
+        want.add((plan, len(set(own)), sum(map(bool, held)), sum(held)))
+    assert {tuple(r) for r in result.collect()} == want
+    steps = result._jdf.queryExecution().optimizedPlan().toString()
+    assert not re.search(r"Aggregate \[plan_id#\d+L?, lon#", steps)
