@@ -7,17 +7,16 @@ job stopped at any point can simply be run again and nothing is overwritten:
 * Each load writes its trip rows to ``rows/load=<id>`` and then the files it
   took in to ``files/load=<id>``. Readers take the loads whose list of files is
   complete.
-* The merged cell-count table is versioned: merging a file writes the next
-  version in full from the one before. Readers take the last complete version,
-  so the table stays readable during a merge.
+* The merged cell-count table is a log of upserts: merging a file adds a row with
+  the new count for every cell it changes. The newest complete folder of the log
+  holds the whole table, so it stays readable during a merge.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geoheat.functions.parsing import period_of
@@ -41,7 +40,9 @@ ROWS_SCHEMA = (
     "distance double, payment string, fare double, tip double, total double, ingested_at timestamp_ntz, "
     "line_no int, reason string, kind string, pickup_month string"
 )
-_COUNTS_SCHEMA = "x bigint, y bigint, z bigint, point_count bigint"
+#: A cell's count once the file was merged; without a file, the count before the first file of the folder.
+_UPSERTS_SCHEMA = "x bigint, y bigint, z bigint, point_count bigint, arrived_at timestamp_ntz, file_id bigint"
+_MERGED_SCHEMA = "merge bigint, arrived_at timestamp_ntz, file_id bigint"
 
 
 def complete_folders(spark: SparkSession, path: str) -> list[str]:
@@ -160,43 +161,34 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _merges(spark: SparkSession, root: str) -> list[tuple[int, int, str]]:
-    """Complete merges as ``(version, file_id, folder)``, oldest first.
-
-    Each merge writes its full result to a folder named after its version and
-    file, so the folder names are the record of merged files.
-    """
-    names = [re.fullmatch(r"v(\d+)-f(-?\d+)-\w+", name) for name in complete_folders(spark, f"{root}/counts")]
-    return sorted((int(m[1]), int(m[2]), f"{root}/counts/{m[0]}") for m in names if m)
+def _merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every merged file with the number of the folder that holds its upserts."""
+    done = complete_folders(spark, f"{root}/merged")
+    if not done:
+        return spark.createDataFrame([], _MERGED_SCHEMA)
+    return spark.read.schema(_MERGED_SCHEMA).parquet(*[f"{root}/merged/{name}" for name in done])
 
 
 def merged_versions(spark: SparkSession, root: str) -> list[tuple[int, int]]:
     """The merged files as ``(version, file_id)``, oldest first."""
-    return [(version, file_id) for version, file_id, _ in _merges(spark, root)]
-
-
-def current_counts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The latest complete version of the stored cell counts, or None before any merge."""
-    merges = _merges(spark, root)
-    return spark.read.schema(_COUNTS_SCHEMA).parquet(merges[-1][2]) if merges else None
-
-
-def merge_file_counts(spark: SparkSession, file_counts: DataFrame, file_id: int, root: str) -> int:
-    """Add one file's per-cell counts into the stored table, as a new version.
-
-    Returns the version written; a file already merged is skipped (returns -1).
-    A merge stopped half-way leaves an incomplete folder that readers ignore.
-    """
-    merges = _merges(spark, root)
-    if any(f == file_id for _, f, _ in merges):
-        return -1
-    version = merges[-1][0] + 1 if merges else 0
-    new = file_counts.select("x", "y", "z", "point_count")
-    if merges:
-        before = spark.read.schema(_COUNTS_SCHEMA).parquet(merges[-1][2])
-        new = before.unionByName(new).groupBy("x", "y", "z").agg(F.sum("point_count").cast("bigint").alias("point_count"))
-    new.write.parquet(f"{root}/counts/v{version:06d}-f{file_id}-{uuid.uuid4().hex[:12]}")
-    return version
+    files = _merged_files(spark, root).orderBy("merge", "arrived_at", "file_id").collect()
+    return [(version, row["file_id"]) for version, row in enumerate(files)]
+
+
+def current_counts(spark: SparkSession, root: str, after: int | None = None) -> DataFrame | None:
+    """The stored cell counts, or None before any merge; with ``after``, as they were once that file was merged."""
+    done = complete_folders(spark, f"{root}/merged")
+    if not done:
+        return None
+    order = F.struct("arrived_at", "file_id")
+    if after is None:
+        upserts = spark.read.schema(_UPSERTS_SCHEMA).parquet(f"{root}/counts/{done[-1]}")
+    else:
+        file = _merged_files(spark, root).where(F.col("file_id") == after)
+        upserts = spark.read.schema(_UPSERTS_SCHEMA).parquet(f"{root}/counts/{done[file.first()['merge']]}")
+        last = file.select(order.alias("last"))
+        upserts = upserts.join(F.broadcast(last), order <= F.col("last"))
+    return upserts.groupBy("x", "y", "z").agg(F.max_by("point_count", order).alias("point_count"))
 
 
 def incremental_cell_counts(
@@ -204,23 +196,25 @@ def incremental_cell_counts(
 ) -> DataFrame:
     """Merge every file not yet merged, in arrival order, into the stored counts at ``root``.
 
-    The new files' per-cell counts are computed in one pass over their trips and
-    staged in a folder of this call, partitioned by file; each merge then reads
-    only its file's partition, which is bounded by the grid size. A call that was
-    stopped leaves its staged counts unused: the next one stages what is missing.
+    Each file upserts the cells it has pickups in: their counts so far plus its own,
+    a running sum over the files in arrival order. So all new files are merged by one
+    Spark job, however many they are. The upserts are written first and then the
+    list of merged files, which makes them valid; a call that was stopped is
+    simply repeated.
     """
-    merged = {file_id for _, file_id in merged_versions(spark, root)}
-    arrived = files.select("file_id", "arrived_at").orderBy("arrived_at", "file_id").collect()
-    pending = [row["file_id"] for row in arrived if row["file_id"] not in merged]
-    if pending:
-        staged = f"{root}/file_counts/{uuid.uuid4().hex}"
-        new = spark.createDataFrame([(i,) for i in pending], "file_id bigint")
-        per_file = pickup_cells(trips.join(new, "file_id", "left_semi"), grid, keep=("file_id",))
+    done = complete_folders(spark, f"{root}/merged")
+    pending = files.join(_merged_files(spark, root), "file_id", "left_anti").groupBy("file_id").agg(F.min("arrived_at").alias("arrived_at"))
+    if not pending.isEmpty():
+        name = f"v{len(done):06d}-{uuid.uuid4().hex[:12]}"
+        per_file = pickup_cells(trips.join(pending.select("file_id"), "file_id", "left_semi"), grid, keep=("file_id",))
         per_file = per_file.groupBy("file_id", "x", "y", "z").agg(F.count(F.lit(1)).alias("point_count"))
-        per_file.write.partitionBy("file_id").parquet(staged)
-        counts = spark.read.schema("x bigint, y bigint, z bigint, point_count bigint, file_id bigint").parquet(staged)
-        for file_id in pending:
-            merge_file_counts(spark, counts.where(F.col("file_id") == file_id), file_id, root)
+        changes = per_file.join(pending, "file_id").select("x", "y", "z", "point_count", "arrived_at", "file_id")
+        if done:
+            before = current_counts(spark, root).withColumns({"arrived_at": F.lit(None).cast("timestamp_ntz"), "file_id": F.lit(None).cast("bigint")})
+            changes = before.unionByName(changes)
+        so_far = Window.partitionBy("x", "y", "z").orderBy("arrived_at", "file_id").rowsBetween(Window.unboundedPreceding, 0)
+        changes.withColumn("point_count", F.sum("point_count").over(so_far)).write.parquet(f"{root}/counts/{name}")
+        pending.select(F.lit(len(done)).cast("bigint").alias("merge"), "arrived_at", "file_id").write.parquet(f"{root}/merged/{name}")
     result = current_counts(spark, root)
     if result is None:
         return spark.createDataFrame([], "x bigint, y bigint, z bigint, point_count bigint")

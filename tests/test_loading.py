@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import cells as C
 from geoheat.operators.prepare import valid_pickups
-from geoheat.plans.ingest import incremental_cell_counts, load_trip_files, merged_versions
+from geoheat.plans.ingest import current_counts, incremental_cell_counts, load_trip_files, merged_versions
 from geoheat.plans.requests import request_tasks
 from geoheat.plans.trip_jobs import quarantine_trip_lines
 from geoheat.sources import store
@@ -79,6 +79,21 @@ def test_incremental_counts_take_in_files_that_arrive_later(spark):
     assert [f for _, f in merged_versions(spark, root)] == [1, 2]
 
 
+def test_incremental_counts_merge_many_files_in_as_many_jobs_as_few(spark):
+    jobs_run = []
+    for n in (3, 30):
+        root = store.new_run_dir(spark, "merge-many-test")
+        trips = _trips(spark, [_trip(i, i, f"(-73.9{i % 2},40.75)", "2010-03-02 10:00:00") for i in range(n)])
+        spark.sparkContext.setJobGroup(f"merge-{n}", "")
+        incremental_cell_counts(spark, trips, _files(spark, range(n)), root)
+        jobs_run.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"merge-{n}")))
+        assert [f for _, f in merged_versions(spark, root)] == list(range(n))
+        for i in range(0, n, 7):  # the table can be read as it was after each file
+            want = sorted(c for c in (i // 2 + 1, (i + 1) // 2) if c)
+            assert sorted(r.point_count for r in current_counts(spark, root, after=i).collect()) == want
+    assert jobs_run[0] == jobs_run[1]
+
+
 def test_clean_feed_has_an_empty_quarantine(spark):
     root = store.new_run_dir(spark, "clean-test")
     clean = _trips(spark, [ROWS[0], ROWS[2]])
