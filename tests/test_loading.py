@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from geoheat.operators import cells as C
 from geoheat.operators.prepare import valid_pickups
-from geoheat.plans.ingest import current_counts, incremental_cell_counts, load_trip_files, merged_versions
+from geoheat.plans.ingest import current_counts, hot_cells_from_counts, incremental_cell_counts, load_trip_files, merged_versions
 from geoheat.plans.requests import request_tasks
 from geoheat.plans.trip_jobs import quarantine_trip_lines
 from geoheat.sources import store
@@ -94,6 +94,14 @@ def test_incremental_counts_merge_many_files_in_as_many_jobs_as_few(spark):
     assert jobs_run[0] == jobs_run[1]
 
 
+def test_hot_cells_from_counts_start_fewer_jobs_than_there_are_files(spark):
+    trips = _trips(spark, [_trip(i, i, "(-73.98,40.75)" if i % 3 else "(-73.9,40.7)", "2010-03-02 10:00:00") for i in range(60)])
+    spark.sparkContext.setJobGroup("hot-cells-of-many-files", "")
+    counts = incremental_cell_counts(spark, trips, _files(spark, range(60)), store.new_run_dir(spark, "hot-many-test"))
+    assert [(r.x, r.y, r.z) for r in hot_cells_from_counts(counts).collect()] == [(-7398, 4075, 2), (-7390, 4070, 2)]
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("hot-cells-of-many-files")) < 60
+
+
 def test_clean_feed_has_an_empty_quarantine(spark):
     root = store.new_run_dir(spark, "clean-test")
     clean = _trips(spark, [ROWS[0], ROWS[2]])
