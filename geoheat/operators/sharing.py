@@ -1,25 +1,23 @@
 """Which two trips could share a taxi: a similarity join over both ends and the time of trips.
 
-Trips meet in tiles of pickup place, drop-off place and hour. The search starts with
-small tiles and goes on with larger ones for the trips that found no partner nearby:
-where trips are dense, each is compared with its closest surroundings only.
+Trips meet in blocks of pickup place, drop-off place and time. A trip looks for its
+partner in its own block, to which the trips just outside are copied.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from geoheat.grid import CITY_GRID, Grid
 from geoheat.operators.cells import cell_index, clip_cells
 from geoheat.operators.prepare import staged_parse, valid_points
-from geoheat.sources.store import stage
 
 _ENDS = ("from_lon", "from_lat", "to_lon", "to_lat")
-#: Each search reaches this many times as far as the one before it.
-_GROWTH, _SEARCHES = 10, 3
+#: Width of a block in multiples of the reach, and the most pairs of trips compared at once.
+_BLOCK, _COMPARED = 12, 1 << 20
 
 
 def placed_trips(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
@@ -33,9 +31,34 @@ def placed_trips(trips: DataFrame, grid: Grid = CITY_GRID) -> DataFrame:
     return timed.select("trip_id", F.col("pickup_ts").alias("at"), *_ENDS).dropDuplicates(["trip_id"])
 
 
-def _length(a: str, b: str, end: str) -> Column:
-    lon, lat = (F.col(f"{a}.{end}_{c}") - F.col(f"{b}.{end}_{c}") for c in ("lon", "lat"))
-    return F.sqrt(lon * lon + lat * lat)
+def _best_partners(trips: pa.Table, apart: float, wait: int) -> pa.Table:
+    """The best partner of every trip that is at ``home`` in this group; ``wait`` is in microseconds."""
+    trips = trips.sort_by("at")
+    ids, at, home = (trips[c].to_numpy() for c in ("trip_id", "at", "home"))
+    ends = [trips[c].to_numpy() for c in _ENDS]
+    first, last = np.searchsorted(at, at - wait, "left"), np.searchsorted(at, at + wait, "right")
+    looking, found, start = np.flatnonzero(home), [], 0
+    while start < len(looking):
+        # As many trips at once as keep the comparison small.
+        width = last[looking[start]] - first[looking[start]]
+        rows = looking[start : start + max(1, min(256, _COMPARED // width))]
+        start += len(rows)
+        best, partner = np.full(len(rows), np.inf), np.zeros(len(rows), np.int64)
+        for low in range(first[rows[0]], last[rows[-1]], _COMPARED // 256):
+            span = slice(low, min(low + _COMPARED // 256, last[rows[-1]]))
+            lon, lat, to_lon, to_lat = (e[rows, None] - e[None, span] for e in ends)
+            fits = (np.abs(at[rows, None] - at[None, span]) <= wait) & (ids[rows, None] != ids[None, span])
+            for way in (lon, lat, to_lon, to_lat):
+                fits &= np.abs(way) <= apart
+            distance = np.where(fits, np.sqrt(lon * lon + lat * lat) + np.sqrt(to_lon * to_lon + to_lat * to_lat), np.inf)
+            nearest = distance.min(axis=1)
+            smallest = np.where(distance == nearest[:, None], ids[None, span], np.iinfo(np.int64).max).min(axis=1)
+            better = (nearest < best) | ((nearest == best) & (smallest < partner))
+            best, partner = np.where(better, nearest, best), np.where(better, smallest, partner)
+        some = np.isfinite(best)
+        found.append((ids[rows][some], partner[some], best[some]))
+    columns = [np.concatenate(c) for c in zip(*found)] if found else [np.array([], t) for t in ("i8", "i8", "f8")]
+    return pa.table(dict(zip(("trip_id", "partner_id", "distance"), columns)))
 
 
 def sharing_partners(placed: DataFrame, apart: float = 0.02, minutes: int = 15) -> DataFrame:
@@ -47,33 +70,15 @@ def sharing_partners(placed: DataFrame, apart: float = 0.02, minutes: int = 15)
     latitude. The distance is that between the starts plus that between the ends; ties
     go to the smallest trip. Trips that can share with no other have no row.
     """
-    placed = stage(placed, "placed-trips")
-    open_trips, found = placed, []
-
-    def hour(at: Column) -> Column:
-        return F.date_trunc("hour", at).cast("timestamp_ntz")
-
-    wait = F.expr(f"INTERVAL '{minutes}' MINUTE")
-    for search in reversed(range(_SEARCHES)):
-        reach = apart / _GROWTH**search
-        # Tiles are wider than the reach, so a trip looks into one or two of them per axis.
-        side, margin = 4 * reach, reach * (1 + 1e-6)
-        homes = {f"tile_{c}": F.floor(F.col(c) / side) for c in _ENDS}
-        others = placed.withColumns(homes | {"hour": hour(F.col("at"))})
-        looking = open_trips.withColumn("hour", F.explode(F.sequence(hour(F.col("at") - wait), hour(F.col("at") + wait), F.expr("INTERVAL '1' HOUR"))))
-        for c in _ENDS:
-            looking = looking.withColumn(f"tile_{c}", F.explode(F.sequence(F.floor((F.col(c) - margin) / side), F.floor((F.col(c) + margin) / side))))
-        a, b = looking.alias("a"), others.alias("b")
-        near = [F.abs(F.col(f"a.{c}") - F.col(f"b.{c}")) <= apart for c in _ENDS]
-        near += [F.col(f"a.{k}") == F.col(f"b.{k}") for k in (*homes, "hour")]
-        near += [F.col("a.trip_id") != F.col("b.trip_id"), F.col("a.at") <= F.col("b.at") + wait, F.col("b.at") <= F.col("a.at") + wait]
-        distance = _length("a", "b", "from") + _length("a", "b", "to")
-        pairs = a.join(b, reduce(Column.__and__, near)).select("a.trip_id", F.struct(distance.alias("distance"), F.col("b.trip_id").alias("partner_id")).alias("pair"))
-        best = pairs.groupBy("trip_id").agg(F.min("pair").alias("pair"))
-        # Whoever is nearer than the reach has been met; a partner farther away may not be the best.
-        if search:
-            best = best.where(F.col("pair.distance") <= reach)
-        found.append(stage(best.select("trip_id", "pair.partner_id", "pair.distance"), "sharing-partners"))
-        if search:
-            open_trips = stage(open_trips.join(found[-1].select("trip_id"), "trip_id", "left_anti"), "open-trips")
-    return reduce(DataFrame.unionByName, found)
+    wait = minutes * 60_000_000
+    at = F.unix_micros(F.col("at").cast("timestamp"))
+    # Blocks are much wider than the reach, so most trips are in one or two of them.
+    rows = placed.select("trip_id", at.alias("at"), *_ENDS)
+    sides = {"at": (8 * wait, wait)} | {c: (_BLOCK * apart, apart * (1 + 1e-6)) for c in _ENDS}
+    home = F.lit(True)
+    for c, (side, margin) in sides.items():
+        low, high = (F.floor((F.col(c) + m) / side) for m in (-margin, margin))
+        rows = rows.withColumn(f"block_{c}", F.explode(F.sequence(low, high)))
+        home = home & (F.col(f"block_{c}") == F.floor(F.col(c) / side))
+    groups = rows.withColumn("home", home).groupBy(*[f"block_{c}" for c in sides])
+    return groups.applyInArrow(lambda trips: _best_partners(trips, apart, wait), "trip_id bigint, partner_id bigint, distance double")

@@ -50,3 +50,10 @@ def test_best_partners_where_trips_are_dense(spark):
 def test_no_trips_give_no_partners(spark):
     placed = spark.createDataFrame([], "trip_id long, at timestamp_ntz, from_lon double, from_lat double, to_lon double, to_lat double")
     assert sharing_partners(placed).collect() == []
+
+
+def test_trips_are_shuffled_once(spark):
+    placed = spark.createDataFrame([], "trip_id long, at timestamp_ntz, from_lon double, from_lat double, to_lon double, to_lat double")
+    plan = sharing_partners(placed.union(placed.selectExpr("trip_id + 1", "at", "from_lon", "from_lat", "to_lon", "to_lat")))
+    assert plan._jdf.queryExecution().sparkPlan().toString().count("FlatMapGroupsInArrow") == 1
+    assert "Join" not in plan._jdf.queryExecution().sparkPlan().toString()
