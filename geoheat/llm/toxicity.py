@@ -24,7 +24,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import repeat
 
 import numpy as np
@@ -65,10 +64,10 @@ class BlockMaxIndex:
 
     ``vectors`` are pairs of ascending term numbers and weights of at most unit
     length. Terms below ``marked`` have bounds per block, the others are summed first:
-    those that one example in ``FREQUENT`` holds as a matrix, the rest by their postings.
+    those that one example in ``FREQUENT`` holds as matrices of ``ROWS`` terms, the rest by their postings.
     """
 
-    BLOCK, FREQUENT = 64, 25
+    BLOCK, FREQUENT, ROWS = 64, 25, 128
 
     def __init__(self, ids: list[int], labels: list[int], vectors: list[tuple[np.ndarray, np.ndarray]], terms: int, marked: int):
         # Examples with the same strongest marked term share blocks, which keeps the bounds tight.
@@ -95,14 +94,12 @@ class BlockMaxIndex:
 
         held = np.diff(self.first)
         held[:marked] = 0
-        frequent = np.nonzero(held * self.FREQUENT > len(order))[0]
+        self.frequent = np.nonzero(held * self.FREQUENT > len(order))[0]
         self.row = np.full(terms, -1, dtype=np.int32)
-        self.row[frequent] = np.arange(len(frequent))
+        self.row[self.frequent] = np.arange(len(self.frequent))
 
-    @cached_property
-    def matrix(self) -> np.ndarray:
-        """Weights of the frequent terms in every example; made where it is used, since it is larger than the postings."""
-        terms = np.nonzero(self.row >= 0)[0]
+    def _matrix(self, terms: np.ndarray) -> np.ndarray:
+        """Weights of some terms in every example."""
         found = np.zeros((len(terms), len(self.ids)))
         for row, t in zip(found, terms):
             at = slice(self.first[t], self.first[t + 1])
@@ -111,8 +108,8 @@ class BlockMaxIndex:
 
     def agreements(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """The part of every example's cosine with each of ``vectors`` that comes from terms without bounds."""
-        queries, found = np.zeros((len(vectors), len(self.matrix))), []
-        for query, (terms, weights) in zip(queries, vectors):
+        queries, found = np.zeros((len(vectors), len(self.frequent))), np.zeros((len(vectors), len(self.ids)))
+        for query, agreement, (terms, weights) in zip(queries, found, vectors):
             cut = np.searchsorted(terms, self.marked)
             terms, weights = terms[cut:], weights[cut:]
             rows = self.row[terms]
@@ -120,8 +117,11 @@ class BlockMaxIndex:
             terms, weights = terms[rows < 0], weights[rows < 0]
             starts, sizes = self.first[terms], self.first[terms + 1] - self.first[terms]
             at = np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
-            found.append(np.bincount(self.place[at], np.repeat(weights, sizes) * self.weight[at], len(self.ids)))
-        return queries @ self.matrix + np.array(found).reshape(len(vectors), len(self.ids))
+            agreement += np.bincount(self.place[at], np.repeat(weights, sizes) * self.weight[at], len(self.ids))
+        # The matrix of all frequent terms is far larger than their postings, so a part of it is made at a time.
+        for i in range(0, len(self.frequent), self.ROWS):
+            found += queries[:, i : i + self.ROWS] @ self._matrix(self.frequent[i : i + self.ROWS])
+        return found
 
     def search(self, vector: tuple[np.ndarray, np.ndarray], agreement: np.ndarray, k: int, own: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples and all that tie with the last, nearest first, without the example ``own``.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -212,3 +213,16 @@ def test_texts_that_share_an_id_are_not_cut_by_each_others_passages(spark):
     docs = documents(spark, [(1, shared), (2, shared), (2, own), (3, shared), (3, shared)])
     cut = sorted((r.doc_id, r.text) for r in passages.cut_repeated_passages(docs).collect())
     assert cut == sorted([(1, shared), (2, shared), (2, own), (3, ""), (3, "")])
+
+
+def test_words_that_many_examples_hold_are_compared_in_little_memory():
+    draw = np.random.default_rng(3)
+    held = [np.sort(draw.choice(2000, 200, replace=False)) for _ in range(2000)]
+    vectors = [(terms, np.full(200, 200**-0.5)) for terms in held]
+    index = toxicity.BlockMaxIndex(list(range(2000)), [0] * 2000, vectors, 2000, 0)
+    tracemalloc.start()
+    found = index.agreements(vectors[:2])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = [[len(np.intersect1d(held[q], held[i], assume_unique=True)) / 200 for i in index.ids] for q in range(2)]
+    assert np.allclose(found, want) and peak < 8 << 20
