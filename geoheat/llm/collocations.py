@@ -296,8 +296,10 @@ def window_counts(rows: DataFrame, known: Sieve, pairs: Sieve) -> DataFrame:
 
 def _sorted_by_head(rows: DataFrame, *then: str) -> DataFrame:
     """Rows with the same first two words together."""
-    headed = rows.select("lang", F.substring_index("phrase", " ", 2).alias("head"), *[c for c in rows.columns if c != "lang"])
-    return headed.repartition("lang", "head").sortWithinPartitions("lang", "head", *then)
+    head = F.substring_index("phrase", " ", 2)
+    # The head is added after the shuffle, which would otherwise carry the beginning of every phrase twice.
+    headed = rows.repartition("lang", head).select("lang", head.alias("head"), *[c for c in rows.columns if c != "lang"])
+    return headed.sortWithinPartitions("lang", "head", *then)
 
 
 def phrase_counts(windows: DataFrame, least: int) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from geoheat.llm import fingerprints, linetemplates, packing, passages, quality, sentencepiece_codec, simhash, toxicity
+from geoheat.llm import collocations, fingerprints, linetemplates, packing, passages, quality, sentencepiece_codec, simhash, toxicity
 from tests.llm.helpers import documents, prose
 
 ODD = [(None, None), (None, "words without an id"), (1, None), (2, ""), (3, " \n\t "), (4, prose(4, 60)), (4, prose(4, 60)), (5, "é" * 5000)]
@@ -226,3 +226,11 @@ def test_words_that_many_examples_hold_are_compared_in_little_memory():
     tracemalloc.stop()
     want = [[len(np.intersect1d(held[q], held[i], assume_unique=True)) / 200 for i in index.ids] for q in range(2)]
     assert np.allclose(found, want) and peak < 8 << 20
+
+
+def test_phrases_are_dealt_by_their_first_words_without_sending_these_twice(spark):
+    windows = spark.createDataFrame([("en", "a b c", 40), ("en", "a b d", 2)], "lang string, phrase string, n bigint")
+    counts = collocations.phrase_counts(windows, 30)
+    assert "hashpartitioning(lang" in (plan := counts._jdf.queryExecution().executedPlan().toString())
+    assert "substring_index(phrase" in next(line for line in plan.splitlines() if "hashpartitioning(lang" in line)
+    assert sorted(map(tuple, counts.collect())) == [("en", "a b", 42), ("en", "a b c", 40)]
