@@ -30,6 +30,7 @@ from geoheat.operators import cells as C
 from geoheat.operators import gistar as G
 from geoheat.operators.prepare import valid_pickups, valid_points
 from geoheat.operators.rangejoin import TileSpec, points_in_zones
+from geoheat.sources.store import stage
 from geoheat.sources.tables import TRIPS_SCHEMA
 
 
@@ -118,7 +119,8 @@ def hot_cells_stream(
     counts = C.cell_counts(C.clip_cells(C.assign_cells(pts, grid), grid))
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        scores = G.gi_star_scores(batch, grid)
+        # Scoring reads the counts many times, and each reading would run the whole batch again.
+        scores = G.gi_star_scores(stage(batch, "running-counts"), grid)
         publish(G.top_cells(scores, k, with_rank=False).select("x", "y", "z", "score"), root, epoch)
 
     return _start(counts, root, handle, until_done=until_done)

@@ -137,6 +137,15 @@ def test_stream_restart_counts_every_row_once(spark):
     assert len(first) == 2
 
 
+def test_hot_cells_are_scored_from_the_stored_counts_of_a_batch(spark, monkeypatch):
+    base = store.new_run_dir(spark, "stream-test")
+    _trips(spark, ROWS).coalesce(1).write.parquet(f"{base}/feed")
+    read, score = [], jobs.G.gi_star_scores
+    monkeypatch.setattr(jobs.G, "gi_star_scores", lambda counts, grid: read.append(counts.inputFiles()) or score(counts, grid))
+    jobs.hot_cells_stream(jobs.trip_stream(spark, f"{base}/feed"), f"{base}/job").awaitTermination()
+    assert read and all(read) and jobs.latest_snapshot(spark, f"{base}/job").count() > 0
+
+
 def test_request_splitting_matches_a_plain_loop(spark):
     # made-up command lines for the test
     lines = [
