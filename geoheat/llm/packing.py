@@ -146,6 +146,7 @@ def packed_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), pa.array([tokenizer.dtype.itemsize] * len(ids), pa.int32())], ["id", "ids", "width"])
 
     def pack_group(key: tuple, table: pa.Table) -> pa.Table:
+        word_tokenizer.cache_clear()  # all documents are tokenised by now, and workers outlive this job
         table = table.sort_by([("id", "ascending"), ("ids", "ascending")])
         docs_, ids = table["id"].to_pylist(), [np.frombuffer(x, f"<u{w}") for x, w in zip(table["ids"].to_pylist(), table["width"].to_pylist())]
         out = []

@@ -29,6 +29,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,8 @@ COMMON = 0.7
 TIE = 1e-12
 #: Score from which a text counts as toxic.
 THRESHOLD = 0.3
+#: Documents that a Python worker handles at a time.
+BATCH = 256
 _WORD = re.compile(r"\w+")
 
 
@@ -195,6 +198,11 @@ class Vocabulary:
         return terms, weights / np.sqrt(weights[:marked] @ weights[:marked] + together**2)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``BATCH`` at a time."""
+    return (batch.slice(i, BATCH) for batch in batches for i in range(0, len(batch), BATCH))
+
+
 def _terms(texts: DataFrame) -> tuple[list[str], list[str]]:
     """Terms whose presence goes with the label, and all other words: ``texts`` holds ``text, label`` of the bounded sample."""
 
@@ -230,12 +238,12 @@ def _terms(texts: DataFrame) -> tuple[list[str], list[str]]:
 _COUNTED = "id bigint, terms array<int>, counts array<int>, unknown double, total bigint"
 
 
-def _counted(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _counted(docs: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
     """``Vocabulary.count`` of every document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            terms, counts, unknown, total = zip(*(vocabulary.count(text.as_py()) for text in batch.column(1))) if len(batch) else ((),) * 4
+        for batch in _parts(batches):
+            terms, counts, unknown, total = zip(*(vocabulary.value.count(text.as_py()) for text in batch.column(1)))
             columns = [pa.array(terms, pa.list_(pa.int32())), pa.array(counts, pa.list_(pa.int32())), pa.array(unknown, pa.float64()), pa.array(total, pa.int64())]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["id", "terms", "counts", "unknown", "total"])
 
@@ -287,23 +295,26 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
     examples = stage(rows.join(F.broadcast(sample), "id").groupBy("id", "label").agg(F.min("text").alias("text")), "toxicity-examples")
     # Copies of one text would make all its words look associated with its label.
     vocabulary = Vocabulary(*_terms(examples.dropDuplicates(["text"])))
-    counted = stage(_counted(rows, vocabulary), "toxicity-terms")
+    # Workers read a broadcast value from its file; a closure of that size would be held twice, packed and unpacked.
+    share = docs.sparkSession.sparkContext.broadcast
+    shared = share(vocabulary)
+    counted = stage(_counted(rows, shared), "toxicity-terms")
     total, terms = counted.count(), len(vocabulary.numbers)
     frequencies = np.append(_document_frequencies(counted, terms), 0)
     vocabulary.idf = np.log((total + 1) / (frequencies + 1)) + 1
 
     vectors, ids, known = [], [], {e.id: e.label for e in examples.select("id", "label").collect()}
-    for batch in _counted(examples, vocabulary).toArrow().to_batches():
+    for batch in _counted(examples, shared).toArrow().to_batches():
         vectors += [vocabulary.vector(*row) for row in _rows(batch)]
         ids += batch.column(0).to_pylist()
-    index = BlockMaxIndex(ids, [known[i] for i in ids], vectors, terms, len(vocabulary.marked))
-    marked, idf = vocabulary.marked, vocabulary.idf
-    weigh = Vocabulary(marked, [])  # the words themselves are not needed any more
-    weigh.idf = idf
+    weigh = Vocabulary(vocabulary.marked, [])  # the words themselves are not needed any more
+    weigh.idf = vocabulary.idf
+    searched = share((BlockMaxIndex(ids, [known[i] for i in ids], vectors, terms, len(vocabulary.marked)), weigh))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, weigh = searched.value
         own = set(index.ids.tolist())
-        for batch in (part.slice(i, 256) for part in batches for i in range(0, len(part), 256)):
+        for batch in _parts(batches):
             scores, neighbours, names = [], [], []
             vectors = [weigh.vector(*row) for row in _rows(batch)]
             for i, vector, agreement in zip(batch.column(0).to_pylist(), vectors, index.agreements(vectors)):
@@ -311,7 +322,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, label_col: str = "toxic"
                 votes = 1 / (NEARNESS + np.clip(1 - cosines, 0, None))
                 scores.append(min(1.0, float(votes @ index.labels[places] / votes.sum())) if len(places) else 0.0)
                 neighbours.append(index.ids[places[:NEIGHBOURS]])
-                names.append([marked[t] for t in vector[0][vector[0] < index.marked]])
+                names.append([weigh.marked[t] for t in vector[0][vector[0] < index.marked]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(scores, pa.float64()), pa.array(neighbours, pa.list_(pa.int64())), pa.array(names, pa.list_(pa.string()))],
                 ["id", "score", "neighbours", "terms"],

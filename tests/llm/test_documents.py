@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from geoheat.llm import collocations, fingerprints, linetemplates, packing, passages, quality, sentencepiece_codec, simhash, toxicity
@@ -228,6 +229,16 @@ def test_words_that_many_examples_hold_are_compared_in_little_memory():
     assert np.allclose(found, want) and peak < 8 << 20
 
 
+def test_toxicity_shares_its_words_and_examples_outside_the_functions_it_sends(spark, monkeypatch):
+    # Made-up documents of rare words.
+    docs = documents(spark, {i: prose(i, 80) for i in range(1, 341)})
+    labels = spark.createDataFrame([(i, int(i % 8 == 0)) for i in range(1, 341)], "doc_id long, toxic int")
+    sizes, send = [], type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda df, run, schema: sizes.append(len(cloudpickle.dumps(run))) or send(df, run, schema))
+    assert toxicity.toxicity_scores(docs, labels).count() == 340
+    assert len(sizes) == 5 and max(sizes) < 50_000
+
+
 def test_phrases_are_dealt_by_their_first_words_without_sending_these_twice(spark):
     windows = spark.createDataFrame([("en", "a b c", 40), ("en", "a b d", 2)], "lang string, phrase string, n bigint")
     counts = collocations.phrase_counts(windows, 30)
