@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geoheat.llm.sorted_groups import batches_of, groups
-from geoheat.sources.store import stage
+from geoheat.sources.store import stage, staged_within
 
 #: Leading tokens on the path to a leaf.
 DEPTH = 3
@@ -126,23 +126,23 @@ def recurring_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         yield from batches_of(parsed(), _PARSED)
 
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("version"), text_col).where("id IS NOT NULL")
-    lines = stage(texts.mapInArrow(run, "id bigint, version bigint, leaf bigint, line bigint, tokens binary, places array<int>"), "line-tokens")
-
-    distinct = lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents"))
-    leaves = distinct.groupBy("leaf").agg(F.sum("documents").alias("held"), F.count(F.lit(1)).alias("lines")).where(F.col("held") >= MIN_DOCUMENTS)
-    counted = stage(distinct.join(leaves, "leaf"), "line-leaves")
-
-    # Most recurring leaves hold one line only, which is its own template.
-    alone = counted.where("lines = 1").select("leaf", "line", F.col("line").alias("template"))
-    shared = counted.where("lines > 1").withColumn("share", F.pmod("line", F.ceil(F.col("lines") / SHARE)))
-    tokens = lines.groupBy("leaf", "line").agg(F.min("tokens").alias("tokens"))
-    parsed = stage(_parse_leaves(shared.join(tokens, ["leaf", "line"])), "line-templates")
-    crowded = leaves.where(F.col("lines") > SHARE).select("leaf")
-    again = parsed.join(crowded, "leaf").groupBy("leaf", F.col("template").alias("line")).agg(F.count(F.lit(1)).alias("documents"), F.first("tokens").alias("tokens"))
-    merged = _parse_leaves(again.withColumn("share", F.lit(0))).select("leaf", F.col("line").alias("template"), F.col("template").alias("merged"))
-    named = parsed.join(merged, ["leaf", "template"], "left").select("leaf", "line", F.coalesce("merged", "template").alias("template"))
-
-    held = stage(lines.select("id", "version", "leaf", "line", "places").join(alone.unionByName(named), ["leaf", "line"]), "line-members")
+    with staged_within(texts.mapInArrow(run, "id bigint, version bigint, leaf bigint, line bigint, tokens binary, places array<int>"), "line-tokens") as lines:
+        distinct = lines.groupBy("leaf", "line").agg(F.count(F.lit(1)).alias("documents"))
+        leaves = distinct.groupBy("leaf").agg(F.sum("documents").alias("held"), F.count(F.lit(1)).alias("lines")).where(F.col("held") >= MIN_DOCUMENTS)
+        counted = stage(distinct.join(leaves, "leaf"), "line-leaves")
+
+        # Most recurring leaves hold one line only, which is its own template.
+        alone = counted.where("lines = 1").select("leaf", "line", F.col("line").alias("template"))
+        shared = counted.where("lines > 1").withColumn("share", F.pmod("line", F.ceil(F.col("lines") / SHARE)))
+        tokens = lines.groupBy("leaf", "line").agg(F.min("tokens").alias("tokens"))
+        parsed = stage(_parse_leaves(shared.join(tokens, ["leaf", "line"])), "line-templates")
+        crowded = leaves.where(F.col("lines") > SHARE).select("leaf")
+        again = parsed.join(crowded, "leaf").groupBy("leaf", F.col("template").alias("line")).agg(F.count(F.lit(1)).alias("documents"), F.first("tokens").alias("tokens"))
+        merged = _parse_leaves(again.withColumn("share", F.lit(0))).select("leaf", F.col("line").alias("template"), F.col("template").alias("merged"))
+        named = parsed.join(merged, ["leaf", "template"], "left").select("leaf", "line", F.coalesce("merged", "template").alias("template"))
+
+        held = stage(lines.select("id", "version", "leaf", "line", "places").join(alone.unionByName(named), ["leaf", "line"]), "line-members")
+
     members = held.groupBy("template", "id").agg(F.count(F.lit(1)).alias("n"))
     recurring = members.groupBy("template").agg(F.count(F.lit(1)).alias("documents"), F.min("id").alias("keeper")).where(F.col("documents") >= MIN_DOCUMENTS)
     dropped = held.join(recurring, "template").where("id != keeper")

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 from tokenizers import Tokenizer
 
 from geoheat.llm import collocations, fingerprints, linetemplates, packing, passages, quality, sentencepiece_codec, simhash, toxicity
+from geoheat.sources.store import shared_dir
 from tests.llm.helpers import documents, prose
 
 ODD = [(None, None), (None, "words without an id"), (1, None), (2, ""), (3, " \n\t "), (4, prose(4, 60)), (4, prose(4, 60)), (5, "é" * 5000)]
@@ -229,6 +230,15 @@ def test_words_that_many_examples_hold_are_compared_in_little_memory():
     assert np.allclose(found, want) and peak < 8 << 20
 
 
+def test_line_tokens_are_not_kept_once_lines_are_grouped(spark):
+    folder = os.path.join(shared_dir(spark).removeprefix("file:"), "geoheat")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs = documents(spark, {i: f"{prose(i, 30)}\nthe same line in all of them" for i in range(1, 41)})
+    assert linetemplates.drop_recurring_lines(docs).where("dropped_lines = 1").count() == 39
+    kept = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "line-members" in kept and "line-tokens" not in kept
+
+
 def test_toxicity_shares_its_words_and_examples_outside_the_functions_it_sends(spark, monkeypatch):
     # Made-up documents of rare words.
     docs = documents(spark, {i: prose(i, 80) for i in range(1, 341)})
